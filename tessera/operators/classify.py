@@ -20,6 +20,20 @@ from tessera.operators.ordinal import GROUP_LIMIT_MAX, with_ordinal
 from tessera.session import maybe_broadcast
 
 _SCOPE = "_cls_scope"
+# Up to this many scopes the cutoffs are inlined as literals instead of joined.
+MAX_INLINE_SCOPES = 64
+
+
+def _inline_cutoff(rows, scope_cols: Sequence[str], tier: int) -> Column:
+    expr = None
+    for row in rows:
+        match = None
+        for c in scope_cols:
+            test = F.col(c).eqNullSafe(F.lit(row[c]))
+            match = test if match is None else match & test
+        value = F.lit(row[f"_cut_{tier}"]).cast("long")
+        expr = F.when(match, value) if expr is None else expr.when(match, value)
+    return F.lit(None).cast("long") if expr is None else expr
 
 
 def _quota(rule: Rule, seeds: Mapping[int, int] | None) -> int:
@@ -125,11 +139,18 @@ def classify(
         work = work.withColumn(_SCOPE, F.lit(0))
         scope_cols = [_SCOPE]
     if capped:
-        cuts = maybe_broadcast(cap_cutoffs(work, rules, seq, scope_cols, seeds))
-        cond = [work[c].eqNullSafe(cuts[c]) for c in scope_cols]
-        work = work.join(cuts, cond, "left").select(
-            work["*"], *[cuts[f"_cut_{r.tier}"] for r in capped]
-        )
+        cuts = cap_cutoffs(work, rules, seq, scope_cols, seeds)
+        rows = cuts.limit(MAX_INLINE_SCOPES + 1).collect()
+        if len(rows) <= MAX_INLINE_SCOPES:
+            # Few scopes: the cutoffs become literals in the rule expressions, so
+            # classification is a single projection with no join.
+            work = work.withColumns({f"_cut_{r.tier}": _inline_cutoff(rows, scope_cols, r.tier) for r in capped})
+        else:
+            cuts = maybe_broadcast(cuts)
+            cond = [work[c].eqNullSafe(cuts[c]) for c in scope_cols]
+            work = work.join(cuts, cond, "left").select(
+                work["*"], *[cuts[f"_cut_{r.tier}"] for r in capped]
+            )
     expr: Column | None = None
     for r in rules:
         pred = r.predicate

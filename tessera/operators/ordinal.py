@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +46,11 @@ def with_ordinal(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(p).asc_nulls_first() for p in partition_by] + [_as_col(c) for c in order_by]
     pid = F.spark_partition_id().cast("long")
+    # The range exchange samples its input in a separate job; keep the input so
+    # the sampling and the shuffle read it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     numbered = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_BUCKET, pid)
         # monotonically_increasing_id is (partition << 33) + row index within the partition.
@@ -55,6 +59,7 @@ def with_ordinal(
     # Range boundaries are sampled and local counters depend on row order, so
     # freeze them once before the two consumers below read them.
     numbered = materialize(numbered)
+    source.unpersist()
     group_cols = [_BUCKET, *partition_by]
     counts = numbered.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_ord_n"), F.min(_LOCAL).alias("_ord_first")
