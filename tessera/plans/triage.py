@@ -22,7 +22,7 @@ from tessera.functions.rules import (
 from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import with_ordinal
-from tessera.session import maybe_broadcast
+from tessera.session import maybe_broadcast, spread
 from tessera.sources.tables import read_table
 
 QUEUE_SHEETS = ("Accepted", "Rejected", "Combined")
@@ -118,7 +118,8 @@ def triage_queue(requests: DataFrame, groups: DataFrame, cfg: TriageConfig | Non
 
 
 def load_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, base_dir, "permit_requests"), read_table(spark, base_dir, "nationality_groups")
+    requests = spread(read_table(spark, base_dir, "permit_requests"))
+    return requests, read_table(spark, base_dir, "nationality_groups")
 
 
 def triage_requests(spark: SparkSession, base_dir: str) -> DataFrame:
