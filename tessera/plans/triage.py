@@ -23,7 +23,7 @@ from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import with_ordinal
 from tessera.session import maybe_broadcast, spread
-from tessera.sources.tables import read_table
+from tessera.sources.tables import nan_to_null, read_table
 
 QUEUE_SHEETS = ("Accepted", "Rejected", "Combined")
 STATUS_SHEETS = ("Accepted", "Rejected")
@@ -73,7 +73,7 @@ def with_african(df: DataFrame, groups: DataFrame, column: str = "nationality")
 
 def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
     """Eligible requests, each repeated once per sheet it belongs to (column ``sheet``)."""
-    df = requests
+    df = nan_to_null(requests)
     if cfg.legacy:
         df = df.filter(
             (F.col("has_mb") == "No") & (F.col("has_contract_mb") == "No") & (F.col("payment_added") == "No")
