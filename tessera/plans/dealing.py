@@ -251,6 +251,17 @@ def publish_worker_sheets(spark: SparkSession, base_dir: str, root: str | None =
     return publish(rows, workers, root or scratch_path(spark, "worker-sheets"))
 
 
+def write_by_worker(dealt: DataFrame, path: str, worker: str = "worker_name") -> None:
+    """Write dealt rows as one partition per worker, each in worker_position order."""
+    (
+        dealt.repartition(worker)
+        .sortWithinPartitions(worker, "worker_position")
+        .write.mode("overwrite")
+        .partitionBy(worker)
+        .parquet(path)
+    )
+
+
 def write_worker_summary(load: DataFrame, path: str) -> None:
     """Write ``worker_name,rows`` as one CSV file with a header, in worker order."""
     load.orderBy("worker_index").select("worker_name", "rows").coalesce(1).write.mode("overwrite").option(

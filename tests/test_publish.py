@@ -53,3 +53,14 @@ def test_roster_checks(spark):
                                 "seq long, worker_name string, link string, selected boolean")
     with pytest.raises(dealing.DealingError, match="share a name"):
         dealing.checked_workers(dup)
+
+
+def test_write_by_worker_round_trip(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="by-worker-"), "dealt")
+    dealt = spark.createDataFrame(
+        [("PC_1", 1, 10), ("PC_2", 1, 11), ("PC_1", 2, 12)], "worker_name string, worker_position long, seq long"
+    )
+    dealing.write_by_worker(dealt, out)
+    assert sorted(os.listdir(out)) == ["_SUCCESS", "worker_name=PC_1", "worker_name=PC_2"]
+    back = spark.read.parquet(os.path.join(out, "worker_name=PC_1")).orderBy("worker_position").collect()
+    assert [r.seq for r in back] == [10, 12]
