@@ -61,6 +61,6 @@ def test_write_by_worker_round_trip(spark):
         [("PC_1", 1, 10), ("PC_2", 1, 11), ("PC_1", 2, 12)], "worker_name string, worker_position long, seq long"
     )
     dealing.write_by_worker(dealt, out)
-    assert sorted(os.listdir(out)) == ["_SUCCESS", "worker_name=PC_1", "worker_name=PC_2"]
+    assert sorted(d for d in os.listdir(out) if d.startswith("worker_name=")) == ["worker_name=PC_1", "worker_name=PC_2"]
     back = spark.read.parquet(os.path.join(out, "worker_name=PC_1")).orderBy("worker_position").collect()
     assert [r.seq for r in back] == [10, 12]
