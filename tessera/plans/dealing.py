@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import destination_id, destination_id_or_link, has_visible_char
 from tessera.operators.deal import deal, first_seen_order, numbered_names
 from tessera.operators.ordinal import with_ordinal
+from tessera.operators.stats import count_table
 from tessera.session import is_small, scratch_path
 from tessera.sources.tables import read_table
 
@@ -117,10 +118,7 @@ def distribute_quota(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_per_worker(dealt: DataFrame, workers: DataFrame) -> DataFrame:
     """Rows dealt per selected worker, idle workers with 0."""
-    counts = dealt.groupBy("worker_index").agg(F.count(F.lit(1)).alias("rows"))
-    return workers.join(F.broadcast(counts), "worker_index", "left").select(
-        "worker_index", "worker_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    return count_table(dealt, ["worker_index"], {"rows": None}, workers.select("worker_index", "worker_name"))
 
 
 def worker_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.rules import SEGMENTS, segment_column
 from tessera.operators.ordinal import with_ordinal
+from tessera.operators.stats import count_table
 from tessera.plans.triage import (
     QUEUE_COLUMNS,
     STATUS_SHEETS,
@@ -112,19 +113,11 @@ def quota_table(
     """Approved and rejected counts per selected segment, a Total row and the remaining quota."""
     spark = rows.sparkSession
     chosen = [s for s in SEGMENTS if s in set(segments)]
-    counts = (
-        rows.filter(F.col("segment").isin(*chosen))
-        .groupBy("segment")
-        .agg(
-            F.count_if(F.col(status_col) == "Approved").alias("approved"),
-            F.count_if(F.col(status_col) == "Rejected").alias("rejected"),
-        )
-    )
     domain = spark.createDataFrame([(s, i) for i, s in enumerate(chosen)], "segment string, _order int")
-    per_segment = domain.join(F.broadcast(counts), "segment", "left").select(
-        "segment", "_order",
-        F.coalesce("approved", F.lit(0)).cast("bigint").alias("approved"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+    per_segment = count_table(
+        rows.filter(F.col("segment").isin(*chosen)), ["segment"],
+        {"approved": F.col(status_col) == "Approved", "rejected": F.col(status_col) == "Rejected"},
+        domain,
     )
     total = per_segment.agg(
         F.lit("Total").alias("segment"), F.lit(len(chosen)).alias("_order"),

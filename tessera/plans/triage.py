@@ -22,6 +22,7 @@ from tessera.functions.rules import (
 from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import with_ordinal
+from tessera.operators.stats import count_table
 from tessera.session import maybe_broadcast, spread
 from tessera.sources.tables import nan_to_null, read_table
 
@@ -157,34 +158,29 @@ def capped_tier_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- statistics ----------------------------------------------------------
 
 
-def tier_stats(queue: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Males, females and total per tier (and ``by`` columns), over observed rows only."""
-    return queue.groupBy(*by, "priority").agg(
-        F.count_if(F.col("gender") == "Male").alias("males"),
-        F.count_if(F.col("gender") == "Female").alias("females"),
-        F.count(F.lit(1)).alias("total"),
-    )
+def gender_measures() -> dict:
+    """Rows with gender exactly 'Male', exactly 'Female', and all rows."""
+    return {"males": F.col("gender") == "Male", "females": F.col("gender") == "Female", "total": None}
 
 
-def zero_filled(stats: DataFrame, sheets: tuple[str, ...] | None) -> DataFrame:
-    """Complete tier statistics with zero rows for every tier 1..23 (per sheet if given)."""
-    spark = stats.sparkSession
+def tier_domain(spark: SparkSession, sheets: tuple[str, ...] | None) -> DataFrame:
+    """Every tier 1..23, per sheet when sheets are given."""
     if sheets is None:
-        domain = spark.createDataFrame([(t,) for t in ALL_TIERS], "priority int")
-        keys = ["priority"]
-    else:
-        domain = spark.createDataFrame([(s, t) for s in sheets for t in ALL_TIERS], "sheet string, priority int")
-        keys = ["sheet", "priority"]
-    joined = domain.join(F.broadcast(stats), keys, "left")
-    return joined.select(
-        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("males", "females", "total")]
-    )
+        return spark.createDataFrame([(t,) for t in ALL_TIERS], "priority int")
+    return spark.createDataFrame([(s, t) for s in sheets for t in ALL_TIERS], "sheet string, priority int")
+
+
+def tier_stats(queue: DataFrame, by: tuple[str, ...] = (), sheets: tuple[str, ...] | None = None,
+               zero_fill: bool = False) -> DataFrame:
+    """Males, females and total per tier (and ``by`` columns); all 23 tiers with ``zero_fill``."""
+    domain = tier_domain(queue.sparkSession, sheets) if zero_fill else None
+    return count_table(queue, [*by, "priority"], gender_measures(), domain)
 
 
 def sheet_tier_stats(classified: DataFrame, sheets=STATUS_SHEETS) -> DataFrame:
     """Per status sheet and tier 1..23, zero-filled."""
-    stats = tier_stats(classified.filter(F.col("sheet").isin(*sheets)), ("sheet",))
-    return zero_filled(stats, tuple(sheets))
+    rows = classified.filter(F.col("sheet").isin(*sheets))
+    return tier_stats(rows, ("sheet",), tuple(sheets), zero_fill=True)
 
 
 def tier_gender_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,8 +200,7 @@ def tier_stats_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def combined_tier_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier statistics of the unpaid Combined queue, all 23 tiers."""
     classified = triage_classified(*load_inputs(spark, base_dir), TriageConfig())
-    stats = tier_stats(classified.filter(F.col("sheet") == "Combined"))
-    return zero_filled(stats, None)
+    return tier_stats(classified.filter(F.col("sheet") == "Combined"), zero_fill=True)
 
 
 def label_priority(spark: SparkSession, base_dir: str, urgency_days: float = 5, last_day: float = 5) -> DataFrame:

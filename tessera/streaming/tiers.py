@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.rules import ALL_TIERS, DEFAULT_TIER
 from tessera.operators.classify import capped_admissions, classify
-from tessera.plans.triage import TriageConfig, scoped_requests, tier_stats, zero_filled
+from tessera.plans.triage import TriageConfig, scoped_requests, tier_domain, tier_stats
 from tessera.sources.tables import nan_to_null, read_table
 from tessera.streaming.common import job_paths, run_available, table_stream
 
@@ -74,7 +74,10 @@ def current_stats(spark: SparkSession, state_path: str) -> DataFrame:
     latest = state.join(F.broadcast(last), state["batch_id"] == last["_last"]).select(
         "priority", *STAT_COLUMNS
     )
-    return zero_filled(latest, None)
+    domain = tier_domain(spark, None)
+    return domain.join(F.broadcast(latest), "priority", "left").select(
+        "priority", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in STAT_COLUMNS]
+    )
 
 
 def run_tier_stats(source: DataFrame, groups: DataFrame, state_path: str, checkpoint: str,
