@@ -126,11 +126,14 @@ def classify(
     scope: Sequence[str] = (),
     seeds: Mapping[int, int] | None = None,
     name: str = "priority",
+    scopes: Sequence | None = None,
 ) -> DataFrame:
     """Add ``name``: the tier of the first rule that holds, else ``default``.
 
     Capped rules are counted separately within each ``scope`` group in
     ``seq`` order; ``seeds`` gives places already used per capped tier.
+    ``scopes``, when given, lists every possible scope value (a fixed domain
+    such as the queue sheets), which bounds the cutoff table in advance.
     """
     capped = [r for r in rules if r.cap is not None]
     work = df
@@ -140,7 +143,8 @@ def classify(
         scope_cols = [_SCOPE]
     if capped:
         cuts = cap_cutoffs(work, rules, seq, scope_cols, seeds)
-        rows = cuts.limit(MAX_INLINE_SCOPES + 1).collect()
+        bounded = scopes is not None and len(scopes) <= MAX_INLINE_SCOPES
+        rows = cuts.collect() if bounded or not scope else cuts.limit(MAX_INLINE_SCOPES + 1).collect()
         if len(rows) <= MAX_INLINE_SCOPES:
             # Few scopes: the cutoffs become literals in the rule expressions, so
             # classification is a single projection with no join.

@@ -23,7 +23,7 @@ from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import with_ordinal
 from tessera.operators.stats import count_table
-from tessera.session import maybe_broadcast, spread
+from tessera.session import spread
 from tessera.sources.tables import nan_to_null, read_table
 
 QUEUE_SHEETS = ("Accepted", "Rejected", "Combined")
@@ -63,13 +63,27 @@ def african_nationalities(groups: DataFrame) -> DataFrame:
     ).distinct()
 
 
+# Nationality groupings are lookup lists; a longer one is treated as an input error.
+MAX_GROUP_VALUES = 10_000
+
+
+def african_list(groups: DataFrame) -> list[str]:
+    """The African nationality strings, collected once (bounded lookup list)."""
+    values = [r[0] for r in african_nationalities(groups).limit(MAX_GROUP_VALUES + 1).collect()]
+    if len(values) > MAX_GROUP_VALUES:
+        raise ValueError(f"nationality grouping has more than {MAX_GROUP_VALUES} African values")
+    return sorted(values)
+
+
 def with_african(df: DataFrame, groups: DataFrame, column: str = "nationality") -> DataFrame:
-    """Add boolean ``is_african``: exact membership of ``column`` in the African group."""
-    afr = maybe_broadcast(african_nationalities(groups))
-    joined = df.join(afr, df[column] == afr["_afr_nationality"], "left")
-    return joined.withColumn("is_african", F.col("_afr_nationality").isNotNull()).drop(
-        "_afr_nationality"
-    )
+    """Add boolean ``is_african``: exact membership of ``column`` in the African group.
+
+    The grouping is a small lookup list, so membership is an inlined set test
+    evaluated in generated code rather than a join.
+    """
+    values = african_list(groups)
+    member = F.col(column).isin(*values) if values else F.lit(False)
+    return df.withColumn("is_african", F.coalesce(member, F.lit(False)))
 
 
 def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
@@ -98,7 +112,7 @@ def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -
 def triage_classified(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
     """Scoped requests with ``priority``, classified per sheet in seq order."""
     scoped = scoped_requests(requests, groups, cfg)
-    return classify(scoped, cfg.rules(), DEFAULT_TIER, "seq", ["sheet"], cfg.seeds)
+    return classify(scoped, cfg.rules(), DEFAULT_TIER, "seq", ["sheet"], cfg.seeds, scopes=QUEUE_SHEETS)
 
 
 def rank_sheets(df: DataFrame, name: str = "position") -> DataFrame:
