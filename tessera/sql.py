@@ -1,4 +1,4 @@
-"""Reference SQL statements shipped beside the jobs they state, for testing them."""
+"""SQL statements shipped beside the jobs whose results they state, for testing the jobs."""
 
 from __future__ import annotations
 
