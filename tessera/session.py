@@ -64,7 +64,10 @@ def spread(df: DataFrame) -> DataFrame:
     are; a table stored as a few unsplittable files would otherwise run every
     later stage on one or two cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the planned splits keep the input as is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
