@@ -11,6 +11,7 @@ offsets, so the plan scales with the cluster and tolerates hot keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -30,14 +31,57 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_ordinal(
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows range-partitioned on a total order, sorted within each bucket and checkpointed.
+
+    Any subset of the rows can then be numbered densely in that order without
+    another range exchange: a filter keeps each bucket's rows in order, so
+    their positions inside the bucket plus the running totals of the earlier
+    buckets give the ordinal.
+    """
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+    partition_by: tuple[str, ...]
+
+    def number(self, name: str = "ordinal", keep: Column | None = None) -> DataFrame:
+        """The rows (those satisfying ``keep``, if given) with ``name`` = 1, 2, ... per group."""
+        rows = self.rows if keep is None else self.rows.filter(keep)
+        pid = F.spark_partition_id().cast("long")
+        # monotonically_increasing_id is (partition << 33) + row index within the
+        # partition; the checkpointed partitions are the buckets, in sorted order.
+        local = rows.withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
+        group_cols = [_BUCKET, *self.partition_by]
+        counts = local.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("_ord_n"), F.min(_LOCAL).alias("_ord_first")
+        )
+        running = Window.partitionBy(*self.partition_by).orderBy(_BUCKET).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        # Rename the keys so the join back is not a self-join on shared columns.
+        renamed = {c: f"_ord_k{i}" for i, c in enumerate(group_cols)}
+        offsets = counts.select(
+            *[F.col(c).alias(a) for c, a in renamed.items()],
+            "_ord_first",
+            F.coalesce(F.sum("_ord_n").over(running), F.lit(0)).alias("_ord_offset"),
+        )
+        offsets = maybe_broadcast(offsets)
+        cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
+        joined = local.join(offsets, cond, "inner")
+        return joined.select(
+            *self.columns,
+            (F.col("_ord_offset") + F.col(_LOCAL) - F.col("_ord_first") + 1).alias(name),
+        )
+
+
+def order_rows(
     df: DataFrame,
     order_by: Sequence,
     partition_by: Sequence[str] = (),
-    name: str = "ordinal",
     buckets: int | None = None,
-) -> DataFrame:
-    """Add ``name``: 1, 2, 3, ... in ``order_by`` order within each ``partition_by`` group.
+) -> OrderedRows:
+    """Range-partition ``df`` on (``partition_by``, ``order_by``) and freeze the buckets.
 
     ``order_by`` must make the order total (end it with a unique column such
     as ``seq``), otherwise ties are numbered in an arbitrary order.
@@ -45,42 +89,29 @@ def with_ordinal(
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(p).asc_nulls_first() for p in partition_by] + [_as_col(c) for c in order_by]
-    pid = F.spark_partition_id().cast("long")
     # The range exchange samples its input in a separate job; keep the input so
     # the sampling and the shuffle read it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    numbered = (
+    bucketed = (
         source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn(_BUCKET, pid)
-        # monotonically_increasing_id is (partition << 33) + row index within the partition.
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
+        .withColumn(_BUCKET, F.spark_partition_id().cast("long"))
     )
-    # Range boundaries are sampled and local counters depend on row order, so
-    # freeze them once before the two consumers below read them.
-    numbered = materialize(numbered)
+    # Range boundaries are sampled, so freeze them once for every consumer.
+    rows = materialize(bucketed)
     source.unpersist()
-    group_cols = [_BUCKET, *partition_by]
-    counts = numbered.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_ord_n"), F.min(_LOCAL).alias("_ord_first")
-    )
-    running = Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    # Rename the keys so the join back to ``numbered`` is not a self-join on shared columns.
-    renamed = {c: f"_ord_k{i}" for i, c in enumerate(group_cols)}
-    offsets = counts.select(
-        *[F.col(c).alias(a) for c, a in renamed.items()],
-        "_ord_first",
-        F.coalesce(F.sum("_ord_n").over(running), F.lit(0)).alias("_ord_offset"),
-    )
-    offsets = maybe_broadcast(offsets)
-    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    joined = numbered.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("_ord_offset") + F.col(_LOCAL) - F.col("_ord_first") + 1).alias(name),
-    )
+    return OrderedRows(rows, tuple(df.columns), tuple(partition_by))
+
+
+def with_ordinal(
+    df: DataFrame,
+    order_by: Sequence,
+    partition_by: Sequence[str] = (),
+    name: str = "ordinal",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... in ``order_by`` order within each ``partition_by`` group."""
+    return order_rows(df, order_by, partition_by, buckets).number(name)
 
 
 def top_n_per_group(

@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import SEGMENTS, segment_column
-from tessera.operators.ordinal import with_ordinal
+from tessera.operators.ordinal import order_rows
 from tessera.operators.stats import count_table
 from tessera.plans.triage import (
     QUEUE_COLUMNS,
+    rank_order,
     STATUS_SHEETS,
     TriageConfig,
     load_inputs,
     sheet_tier_stats,
     triage_classified,
-    triage_queue,
     with_african,
 )
 from tessera.sources.tables import read_table
@@ -31,26 +31,28 @@ VIEW_SUFFIX = " No-Africans"
 URGENT_TIERS = (1, 2, 3, 4, 5)
 
 
-def without_africans(queue: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``queue`` whose nationality is not African, Ethiopians kept, renumbered per sheet."""
-    flagged = with_african(queue, groups)
-    kept = flagged.filter(~F.col("is_african") | (F.col("nationality") == "Ethiopian"))
-    kept = kept.withColumn("sheet", F.concat(F.col("sheet"), F.lit(VIEW_SUFFIX)))
-    renumbered = with_ordinal(kept.drop("is_african"), [F.col("position")], ["sheet"], "_view_position")
-    return renumbered.withColumn("position", F.col("_view_position")).select(*QUEUE_COLUMNS)
-
+def view_filter() -> Column:
+    """Rows kept by the views: not African by the grouping, or exactly 'Ethiopian'."""
+    return ~F.col("is_african") | (F.col("nationality") == "Ethiopian")
 
-def report(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
-    """The six report sheets (queues and their views) as one table keyed by sheet and position."""
-    queue = triage_queue(requests, groups, cfg)
-    return queue.unionByName(without_africans(queue, groups))
 
+def report(requests: DataFrame, groups: DataFrame, cfg: TriageConfig, keep: Column | None = None) -> DataFrame:
+    """The six report sheets (queues and their views) as one table keyed by sheet and position.
 
-def renumber_kept(sheets: DataFrame, keep) -> DataFrame:
-    """Keep rows satisfying ``keep`` and renumber each sheet from 1 in its existing order."""
-    kept = sheets.filter(keep)
-    out = with_ordinal(kept, [F.col("position")], ["sheet"], "_kept_position")
-    return out.withColumn("position", F.col("_kept_position")).select(*QUEUE_COLUMNS)
+    The three queues are ranked once; the views (and an optional ``keep``
+    cut) are numbered from the same frozen order, so they inherit the
+    queues' tiers and order without another ranking pass.
+    """
+    classified = triage_classified(requests, groups, cfg).select(
+        *[c for c in QUEUE_COLUMNS if c != "position"], "is_african"
+    )
+    ordered = order_rows(classified, rank_order(), ["sheet"])
+    view_keep = view_filter() if keep is None else keep & view_filter()
+    queues = ordered.number("position", keep).select(*QUEUE_COLUMNS)
+    views = ordered.number("position", view_keep).withColumn(
+        "sheet", F.concat(F.col("sheet"), F.lit(VIEW_SUFFIX))
+    ).select(*QUEUE_COLUMNS)
+    return queues.unionByName(views)
 
 
 def priority_report_combined(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,9 +68,9 @@ def priority_report_non_lawp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def priority_report_top_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The non-LAWP report cut to the urgent tiers 1 to 5."""
-    full = priority_report_non_lawp(spark, base_dir)
-    return renumber_kept(full, F.col("priority").isin(*URGENT_TIERS))
+    """The non-LAWP report cut to the urgent tiers 1 to 5 (tiers from the full run)."""
+    return report(*load_inputs(spark, base_dir), TriageConfig(outcome="non_lawp"),
+                  keep=F.col("priority").isin(*URGENT_TIERS))
 
 
 def priority_report_legacy(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -115,14 +115,14 @@ def triage_classified(requests: DataFrame, groups: DataFrame, cfg: TriageConfig)
     return classify(scoped, cfg.rules(), DEFAULT_TIER, "seq", ["sheet"], cfg.seeds, scopes=QUEUE_SHEETS)
 
 
+def rank_order() -> list:
+    """Queue order within a sheet: tier, then longest waiting (nulls last), then input order."""
+    return [F.col("priority").asc_nulls_last(), F.col("days_waiting").desc_nulls_last(), F.col("seq").asc()]
+
+
 def rank_sheets(df: DataFrame, name: str = "position") -> DataFrame:
-    """Number each sheet by tier, then longest waiting (nulls last), then input order."""
-    order = [
-        F.col("priority").asc_nulls_last(),
-        F.col("days_waiting").desc_nulls_last(),
-        F.col("seq").asc(),
-    ]
-    return with_ordinal(df, order, ["sheet"], name)
+    """Number each sheet in queue order."""
+    return with_ordinal(df, rank_order(), ["sheet"], name)
 
 
 def triage_queue(requests: DataFrame, groups: DataFrame, cfg: TriageConfig | None = None) -> DataFrame:

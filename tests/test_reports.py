@@ -52,3 +52,12 @@ def test_top_tiers_are_urgent_and_dense(spark, sf001):
     assert set(top.priority) <= {1, 2, 3, 4, 5}
     for _, g in top.groupby("sheet"):
         assert sorted(g.position) == list(range(1, len(g) + 1))
+
+
+def test_top_tiers_equal_cut_of_full_report(spark, odd):
+    full = reports.priority_report_non_lawp(spark, odd).toPandas()
+    top = reports.priority_report_top_tiers(spark, odd).toPandas()
+    for sheet, g in full.groupby("sheet"):
+        want = g[g.priority.isin([1, 2, 3, 4, 5])].sort_values("position").seq.tolist()
+        got = top[top.sheet == sheet].sort_values("position").seq.tolist()
+        assert got == want
