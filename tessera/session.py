@@ -17,12 +17,14 @@ BROADCAST_MAX_ROWS = 100_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage; it is read from the
-    session and only filled in with a local folder when it is unset (tests and
-    single-machine runs).
+    On a cluster this setting must point at shared storage and is required;
+    it is read from the session and only filled in with a local folder when
+    unset in local mode (tests and single-machine runs).
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         conf_dir = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
     sc = spark.sparkContext
