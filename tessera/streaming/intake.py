@@ -17,6 +17,14 @@ from tessera.streaming.common import job_paths, latest_per_key, run_available, t
 LATENESS = "31 days"
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts):
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def intake_counts(requests: DataFrame) -> DataFrame:
     """Streaming aggregation of rows per UTC day and document class ('Other' when unclassified)."""
     cls = F.coalesce(docs_class(F.col("docs_status")), F.lit("Other"))
@@ -24,7 +32,7 @@ def intake_counts(requests: DataFrame) -> DataFrame:
         requests.withWatermark("exported_at", LATENESS)
         .groupBy(F.window("exported_at", "1 day").alias("w"), cls.alias("docs_class"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "docs_class", "rows")
+        .select(utc_date(F.col("w.start")).alias("day"), "docs_class", "rows")
     )
 
 
