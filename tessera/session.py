@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,12 @@ def materialize(df: DataFrame) -> DataFrame:
     counters), so that every consumer sees exactly the same rows.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint re-runs the plan after the action that computes it;
+    # keeping the rows for that moment makes the write read them once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return frozen
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -72,4 +78,8 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without direct access to the planned splits keep the input as is.
         return df
-    return df if splits >= cores else df.repartition(cores)
+    if splits >= cores:
+        return df
+    # Such an input is small (few files); keep the spread copy for the several
+    # passes a job makes over it.
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
