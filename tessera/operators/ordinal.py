@@ -126,4 +126,5 @@ def top_n_per_group(
     if n > GROUP_LIMIT_MAX:
         return with_ordinal(df, order_by, partition_by, name).filter(F.col(name) <= F.lit(n))
     w = Window.partitionBy(*partition_by).orderBy(*[_as_col(c) for c in order_by])
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= F.lit(n))
+    ranked = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= F.lit(n))
+    return ranked.withColumn(name, F.col(name).cast("long"))
