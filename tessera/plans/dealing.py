@@ -54,14 +54,17 @@ def checked_workers(roster: DataFrame, links_as_ids: bool = False) -> tuple[Data
     """The selected workers as a broadcastable table and their count; fails on bad rosters."""
     if not is_small(roster, MAX_WORKERS):
         raise DealingError(f"roster has more than {MAX_WORKERS} rows")
-    workers = selected_workers(roster, links_as_ids).cache()
-    rows = workers.collect()
+    rows = selected_workers(roster, links_as_ids).collect()
     if not rows:
         raise DealingError("no worker is selected")
     dups = sorted({r.worker_name for r in rows if r.duplicate_name})
     if dups:
         raise DealingError(f"selected workers share a name: {', '.join(map(str, dups))}")
-    return F.broadcast(workers.select(*WORKER_COLUMNS)), len(rows)
+    workers = roster.sparkSession.createDataFrame(
+        [(r.worker_index, r.worker_name, r.dest_id) for r in rows],
+        "worker_index int, worker_name string, dest_id string",
+    )
+    return F.broadcast(workers), len(rows)
 
 
 def select_workers(spark: SparkSession, base_dir: str) -> DataFrame:
