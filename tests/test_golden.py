@@ -1,7 +1,6 @@
 """Worked examples of the rules on small made-up rows, including odd values."""
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tessera.functions.html import status_fields

@@ -1,7 +1,6 @@
 """Approximate profiles against exact counts, labels, and loads of the replacement dealing."""
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import matching, pipelines, profile, triage
