@@ -162,3 +162,13 @@ def triage_quota_breakdown(
     classified = triage_classified(requests, groups, TriageConfig()).filter(F.col("sheet") == "Combined")
     rows = with_segment(classified.drop("is_african"), groups)
     return quota_table(rows, "docs_class", segments, quota)
+
+
+def lawp_tier_gender_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier statistics of the LAWP report's Accepted and Rejected sheets (caps counted per sheet)."""
+    return report_tier_stats(spark, base_dir, TriageConfig(outcome="lawp"))
+
+
+def non_lawp_tier_gender_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier statistics of the non-LAWP report's Accepted and Rejected sheets."""
+    return report_tier_stats(spark, base_dir, TriageConfig(outcome="non_lawp"))
