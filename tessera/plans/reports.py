@@ -81,7 +81,7 @@ def priority_report_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_tier_stats(spark: SparkSession, base_dir: str, cfg: TriageConfig | None = None) -> DataFrame:
     """Tier statistics of a report's Accepted and Rejected sheets."""
-    classified = triage_classified(*load_inputs(spark, base_dir), cfg or TriageConfig())
+    classified = triage_classified(*load_inputs(spark, base_dir), cfg or TriageConfig(), STATUS_SHEETS)
     return sheet_tier_stats(classified, STATUS_SHEETS)
 
 
@@ -159,7 +159,7 @@ def triage_quota_breakdown(
 ) -> DataFrame:
     """The quota breakdown of a freshly triaged Combined queue, by document class."""
     requests, groups = load_inputs(spark, base_dir)
-    classified = triage_classified(requests, groups, TriageConfig()).filter(F.col("sheet") == "Combined")
+    classified = triage_classified(requests, groups, TriageConfig(), ("Combined",))
     rows = with_segment(classified.drop("is_african"), groups)
     return quota_table(rows, "docs_class", segments, quota)
 

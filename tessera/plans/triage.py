@@ -109,10 +109,16 @@ def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -
     return df.withColumn("sheet", F.explode(sheets))
 
 
-def triage_classified(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
-    """Scoped requests with ``priority``, classified per sheet in seq order."""
+def triage_classified(requests: DataFrame, groups: DataFrame, cfg: TriageConfig,
+                      sheets: tuple[str, ...] = QUEUE_SHEETS) -> DataFrame:
+    """Scoped requests with ``priority``, classified per sheet in seq order.
+
+    Sheets are independent, so only the ``sheets`` asked for are classified.
+    """
     scoped = scoped_requests(requests, groups, cfg)
-    return classify(scoped, cfg.rules(), DEFAULT_TIER, "seq", ["sheet"], cfg.seeds, scopes=QUEUE_SHEETS)
+    if tuple(sheets) != QUEUE_SHEETS:
+        scoped = scoped.filter(F.col("sheet").isin(*sheets))
+    return classify(scoped, cfg.rules(), DEFAULT_TIER, "seq", ["sheet"], cfg.seeds, scopes=tuple(sheets))
 
 
 def rank_order() -> list:
@@ -199,7 +205,7 @@ def sheet_tier_stats(classified: DataFrame, sheets=STATUS_SHEETS) -> DataFrame:
 
 def tier_gender_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier statistics of the Accepted and Rejected queues, all 23 tiers each."""
-    classified = triage_classified(*load_inputs(spark, base_dir), TriageConfig())
+    classified = triage_classified(*load_inputs(spark, base_dir), TriageConfig(), STATUS_SHEETS)
     return sheet_tier_stats(classified)
 
 
@@ -213,8 +219,8 @@ def tier_stats_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combined_tier_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier statistics of the unpaid Combined queue, all 23 tiers."""
-    classified = triage_classified(*load_inputs(spark, base_dir), TriageConfig())
-    return tier_stats(classified.filter(F.col("sheet") == "Combined"), zero_fill=True)
+    classified = triage_classified(*load_inputs(spark, base_dir), TriageConfig(), ("Combined",))
+    return tier_stats(classified, zero_fill=True)
 
 
 def label_priority(spark: SparkSession, base_dir: str, urgency_days: float = 5, last_day: float = 5) -> DataFrame:
