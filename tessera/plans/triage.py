@@ -38,9 +38,10 @@ QUEUE_COLUMNS = (
 class TriageConfig:
     """Parameters of one triage run.
 
-    ``outcome`` restricts the status sheets (not Combined) to ``"lawp"`` or
-    ``"non_lawp"`` rows; ``legacy`` selects the older eligibility pre-filter
-    and status lists with the last-day rule fixed at five days.
+    ``outcome`` restricts the status sheets to ``"lawp"`` or ``"non_lawp"``
+    rows; the Combined sheet keeps every row unless ``outcome_in_combined``.
+    ``legacy`` selects the older eligibility pre-filter and status lists with
+    the last-day rule fixed at five days.
     """
 
     payment: str | None = "No"
@@ -49,6 +50,7 @@ class TriageConfig:
     caps: dict = field(default_factory=dict)
     seeds: dict = field(default_factory=dict)
     outcome: str | None = None
+    outcome_in_combined: bool = False
     legacy: bool = False
 
     def rules(self):
@@ -100,11 +102,14 @@ def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -
         cls = docs_class(F.col("docs_status"))
     df = df.withColumn("docs_class", cls).filter(F.col("docs_class").isNotNull())
     own = sheet_of(F.col("docs_class"))
-    if cfg.outcome == "lawp":
-        own = F.when(F.col("outcome").eqNullSafe("LAWP"), own)
-    elif cfg.outcome == "non_lawp":
-        own = F.when(~F.col("outcome").eqNullSafe("LAWP"), own)
-    sheets = F.filter(F.array(own, F.lit("Combined")), lambda s: s.isNotNull())
+    combined = F.lit("Combined")
+    if cfg.outcome in ("lawp", "non_lawp"):
+        lawp = F.col("outcome").eqNullSafe("LAWP")
+        match = lawp if cfg.outcome == "lawp" else ~lawp
+        own = F.when(match, own)
+        if cfg.outcome_in_combined:
+            combined = F.when(match, combined)
+    sheets = F.filter(F.array(own, combined), lambda s: s.isNotNull())
     df = with_african(df, groups)
     return df.withColumn("sheet", F.explode(sheets))
 

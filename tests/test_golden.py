@@ -186,3 +186,19 @@ def test_classify_with_seeds_continues_counting(spark):
     rules = [Rule(1, F.col("seq") > 0, cap=3)]
     got = [r.priority for r in classify(df, rules, DEFAULT_TIER, seeds={1: 2}).orderBy("seq").collect()]
     assert got == [1, 23, 23, 23, 23]
+
+
+def test_merge_can_insert_a_missing_block_in_sorted_order(spark):
+    got = merge_queue(_queue(spark), _escalate(spark, "X"), _master(spark, "X"), priority=2, label="new",
+                      insert_sorted=True)
+    assert [chr(r.request_id - 1000) for r in got.filter(F.col("sheet") == "Accepted").orderBy("position").collect()] \
+        == ["A", "X", "B", "C", "D"]
+
+
+def test_outcome_filter_can_reach_combined(spark, groups):
+    rows = [dict(outcome="LAWP"), dict(outcome=None), dict(outcome="LAWP ")]
+    df = requests(spark, rows)
+    kept = triage_queue(df, groups, TriageConfig(outcome="lawp")).filter(F.col("sheet") == "Combined")
+    assert kept.count() == 3
+    only = triage_queue(df, groups, TriageConfig(outcome="lawp", outcome_in_combined=True))
+    assert sorted((r.sheet, r.seq) for r in only.collect()) == [("Accepted", 1), ("Combined", 1)]
