@@ -18,8 +18,8 @@ def count_table(
     (``None`` counts every row).
 
     The counts are a partial aggregate (combined map-side before the shuffle).
-    With a ``domain`` of all keys (a small fixed table), every key appears,
-    with zeros where no row has it.
+    With a ``domain`` of all keys (a small fixed table, one row per key),
+    exactly its keys appear, with zeros where no row has them.
     """
     aggs = [
         (F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(name)
@@ -28,7 +28,10 @@ def count_table(
     counts = df.groupBy(*by).agg(*aggs)
     if domain is None:
         return counts
-    joined = domain.join(F.broadcast(counts), list(by), "left")
+    # The domain is a small fixed table; keeping only counts of its keys bounds
+    # the counts by the domain's size (one row per key), so both may be broadcast.
+    in_domain = counts.join(F.broadcast(domain.select(*by)), list(by), "left_semi")
+    joined = domain.join(F.broadcast(in_domain), list(by), "left")
     return joined.select(
         *[c for c in domain.columns],
         *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures],
