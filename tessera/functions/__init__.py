@@ -1,0 +1 @@
+"""Column expressions and per-row helpers."""

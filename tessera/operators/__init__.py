@@ -1,0 +1 @@
+"""Generic DataFrame operators used by the jobs."""

@@ -1,0 +1 @@
+"""Batch jobs over a folder of stored tables."""

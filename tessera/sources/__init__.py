@@ -1,0 +1 @@
+"""Readers for stored tables and uploaded files."""
