@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.rules import (
     ALL_TIERS,
     DEFAULT_TIER,
+    label_column,
     priority_labels,
     priority_rules,
 )
@@ -230,8 +231,6 @@ def combined_tier_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_priority(spark: SparkSession, base_dir: str, urgency_days: float = 5, last_day: float = 5) -> DataFrame:
     """The Combined queue with each tier's display label attached."""
-    from tessera.functions.rules import label_column
-
     cfg = TriageConfig(urgency_days=urgency_days, last_day=last_day)
     queue = triage_queue(*load_inputs(spark, base_dir), cfg)
     labels = priority_labels(urgency_days, last_day)
