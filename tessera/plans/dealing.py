@@ -252,6 +252,13 @@ def publish_worker_sheets(spark: SparkSession, base_dir: str, root: str | None =
     return publish(rows, workers, root or scratch_path(spark, "worker-sheets"))
 
 
+def publish_links(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Deal the login links as :func:`distribute_links` and publish them per destination."""
+    workers, _ = checked_workers(read_table(spark, base_dir, "worker_roster"), links_as_ids=True)
+    dealt = distribute_links(spark, base_dir)
+    return publish(dealt, workers, root or scratch_path(spark, "link-sheets"))
+
+
 def write_by_worker(dealt: DataFrame, path: str, worker: str = "worker_name") -> None:
     """Write dealt rows as one partition per worker, each in worker_position order."""
     (

@@ -64,3 +64,13 @@ def test_write_by_worker_round_trip(spark):
     assert sorted(d for d in os.listdir(out) if d.startswith("worker_name=")) == ["worker_name=PC_1", "worker_name=PC_2"]
     back = spark.read.parquet(os.path.join(out, "worker_name=PC_1")).orderBy("worker_position").collect()
     assert [r.seq for r in back] == [10, 12]
+
+
+def test_publish_links_round_trip(spark, sf001):
+    root = tempfile.mkdtemp(prefix="links-")
+    manifest = dealing.publish_links(spark, sf001, root).collect()
+    dealt = dealing.distribute_links(spark, sf001)
+    assert sum(r.rows_written for r in manifest) == dealt.count()
+    assert all(r.success for r in manifest if r.dest_id is not None and r.dest_id.replace("-", "").replace("_", "").isalnum())
+    stored = spark.read.parquet(root)
+    assert set(stored.columns) >= {"link", "status", "worker_position", "dest_id"}
