@@ -78,8 +78,5 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without direct access to the planned splits keep the input as is.
         return df
-    if splits >= cores:
-        return df
-    # Such an input is small (few files); keep the spread copy for the several
-    # passes a job makes over it.
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    # Filters and column pruning still reach the scan through the repartition.
+    return df if splits >= cores else df.repartition(cores)
