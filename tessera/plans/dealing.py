@@ -39,7 +39,9 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str = "input")
 def selected_workers(roster: DataFrame, links_as_ids: bool = False) -> DataFrame:
     """Selected roster rows with a non-blank link, numbered 1.. by seq, with destination ids.
 
-    ``duplicate_name`` flags names shared by several selected workers.
+    ``duplicate_name`` flags names shared by several selected workers. The
+    roster is a lookup list of people (jobs that deal to it reject rosters of
+    more than ``MAX_WORKERS`` rows), so it is numbered with a plain window.
     """
     dest = destination_id_or_link if links_as_ids else destination_id
     kept = roster.filter(F.coalesce(F.col("selected"), F.lit(False)) & has_visible_char(F.col("link")))
