@@ -155,28 +155,24 @@ def labelled_sample(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAM
     return [(r.lang, r.text) for r in sorted(rows.collect(), key=lambda r: (r.lang, r.key))]
 
 
-def _label(model: LanguageModel | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            data, offsets = utf8(batch.column("text"))
-            data = LOWER[data]
-            starts, ends, first = words(data, offsets)
-            langs, scores, n_other = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            if model and len(starts):
-                begins = np.zeros(len(starts), bool)
-                begins[first[:-1][first[:-1] < len(starts)]] = True
-                each = model.word_probabilities(data, starts, ends, begins)
-                sums = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, 0)])
-                for k, (a, b, text) in enumerate(zip(first[:-1], first[1:], batch.column("text").to_pylist())):
-                    if text and LETTER.search(text):
-                        shares = (sums[b] - sums[a]) / (b - a)
-                        best = int(shares.argmax())
-                        langs[k], scores[k] = model.labels[best], min(1.0, max(0.0, shares[best]))
-                        n_other[k] = np.count_nonzero(each[a:b].argmax(1) != best)
-            columns = [batch.column("doc_id"), pa.array(langs), pa.array(scores), pa.array(n_other)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "n_other_words"])
-
-    return run
+def judge(batch: pa.RecordBatch, text: str, model: LanguageModel | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and number of words in other languages of each text in column ``text``."""
+    data, offsets = utf8(batch.column(text))
+    data = LOWER[data]
+    starts, ends, first = words(data, offsets)
+    langs, scores, n_other = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+    if model and len(starts):
+        begins = np.zeros(len(starts), bool)
+        begins[first[:-1][first[:-1] < len(starts)]] = True
+        each = model.word_probabilities(data, starts, ends, begins)
+        sums = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, 0)])
+        for k, (a, b, body) in enumerate(zip(first[:-1], first[1:], batch.column(text).to_pylist())):
+            if body and LETTER.search(body):
+                shares = (sums[b] - sums[a]) / (b - a)
+                best = int(shares.argmax())
+                langs[k], scores[k] = model.labels[best], min(1.0, max(0.0, shares[best]))
+                n_other[k] = np.count_nonzero(each[a:b].argmax(1) != best)
+    return langs, scores, n_other
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,8 +182,25 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
     Texts that are null or have no letter are ``und`` with score 0, as all are
     without a model.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            columns = [batch.column("doc_id"), *map(pa.array, judge(batch, "text", model))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "n_other_words"])
+
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(_label(model), "doc_id long, lang_pred string, score double, n_other_words long")
+    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, n_other_words long")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose language is found with a score of ``least`` or more; none without a model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text):
+            langs, scores, _ = judge(batch, text, model)
+            yield batch.filter(pa.array((np.array(langs) != UNKNOWN) & (scores >= least)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def fit_documents(docs: DataFrame) -> LanguageModel | None:
