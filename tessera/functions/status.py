@@ -18,10 +18,6 @@ REJECTED_SPELLINGS = ("Rejected", " Rejected", "Rejected ", " Rejected ", "NA",
 STRICT_ACCEPTED = ("Approved", " Approved", "Maid is already verified and accepted")
 STRICT_REJECTED = ("Rejected", " Rejected", "NA", " ")
 
-# Older report lists: the strict lists, where 'NA' is replaced by a missing value.
-LEGACY_ACCEPTED = (" Approved", "Approved", "Maid is already verified and accepted")
-LEGACY_REJECTED = (" Rejected", "Rejected", " ")
-
 
 def docs_class(status: Column) -> Column:
     """'Approved', 'Rejected' or null (row to drop), with null status read as rejected."""
@@ -40,10 +36,10 @@ def strict_status_class(status: Column) -> Column:
 
 
 def legacy_docs_class(status: Column) -> Column:
-    """Older report: strict approved list; rejected list plus null; anything else dropped."""
+    """Older report: the strict lists, with null read as rejected; anything else is dropped."""
     return (
-        F.when(status.isin(*LEGACY_ACCEPTED), F.lit("Approved"))
-        .when(status.isNull() | status.isin(*LEGACY_REJECTED), F.lit("Rejected"))
+        F.when(status.isin(*STRICT_ACCEPTED), F.lit("Approved"))
+        .when(status.isNull() | status.isin(*STRICT_REJECTED), F.lit("Rejected"))
     )
 
 

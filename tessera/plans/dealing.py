@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import destination_id, destination_id_or_link, has_visible_char
 from tessera.operators.deal import deal, first_seen_order, numbered_names
 from tessera.operators.ordinal import with_ordinal
 from tessera.operators.stats import count_table
-from tessera.session import is_small, scratch_path
+from tessera.session import is_small, scratch_path, write_in_order
 from tessera.sources.tables import read_table
 
 # Rosters are lookup tables of people; a larger one is treated as an input error.
@@ -200,8 +200,9 @@ def distribute_links(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- publishing -------------------------------------------------------------
 
 
-# Destination ids used as folder names must be plain tokens.
-_PLAIN_ID = r"^[A-Za-z0-9_.-]+$"
+def folder_name(dest_id: Column) -> Column:
+    """A destination id as a folder name: plain ids as they are, other characters as ~ and their hex codes."""
+    return F.replace(F.replace(F.url_encode(dest_id), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
 
 
 def publish(dealt: DataFrame, workers: DataFrame, root: str) -> DataFrame:
@@ -214,10 +215,10 @@ def publish(dealt: DataFrame, workers: DataFrame, root: str) -> DataFrame:
     its destination now holds exactly those rows.
     """
     spark = dealt.sparkSession
-    usable = F.col("dest_id").isNotNull() & F.col("dest_id").rlike(_PLAIN_ID)
-    payload = dealt.filter(usable).drop("worker_name")
+    usable = F.col("dest_id").isNotNull()
+    payload = dealt.filter(usable).drop("worker_name").withColumn("dest_id", folder_name(F.col("dest_id")))
     (
-        payload.repartition("dest_id")
+        payload.repartitionByRange("dest_id", "worker_position")
         .sortWithinPartitions("dest_id", "worker_position")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -225,19 +226,20 @@ def publish(dealt: DataFrame, workers: DataFrame, root: str) -> DataFrame:
         .parquet(root)
     )
     expected = load_per_worker(dealt, workers).join(workers.select("worker_index", "dest_id"), "worker_index")
-    targets = expected.filter(usable).select("dest_id", "rows").collect()
+    expected = expected.withColumn("folder", folder_name(F.col("dest_id")))
+    targets = expected.filter(usable).select("folder", "rows").collect()
     empty = spark.createDataFrame([], payload.drop("dest_id").schema)
     for t in targets:
         if t.rows == 0:
-            empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/dest_id={t.dest_id}")
+            empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/dest_id={t.folder}")
     found = (
-        spark.read.option("basePath", root)
-        .parquet(*[f"{root.rstrip('/')}/dest_id={t.dest_id}" for t in targets])
-        .groupBy(F.col("dest_id").cast("string").alias("dest_id"))
+        spark.read.schema(payload.schema).option("basePath", root)
+        .parquet(*[f"{root.rstrip('/')}/dest_id={t.folder}" for t in targets])
+        .groupBy(F.col("dest_id").alias("folder"))
         .agg(F.count(F.lit(1)).alias("_found"))
-        if targets else spark.createDataFrame([], "dest_id string, _found bigint")
+        if targets else spark.createDataFrame([], "folder string, _found bigint")
     )
-    manifest = expected.join(F.broadcast(found), "dest_id", "left")
+    manifest = expected.join(found, "folder", "left")
     return manifest.select(
         "worker_index", "worker_name", "dest_id", F.col("rows").alias("rows_written"),
         (usable & (F.coalesce("_found", F.lit(0)) == F.col("rows"))).alias("success"),
@@ -263,13 +265,7 @@ def publish_links(spark: SparkSession, base_dir: str, root: str | None = None) -
 
 def write_by_worker(dealt: DataFrame, path: str, worker: str = "worker_name") -> None:
     """Write dealt rows as one partition per worker, each in worker_position order."""
-    (
-        dealt.repartition(worker)
-        .sortWithinPartitions(worker, "worker_position")
-        .write.mode("overwrite")
-        .partitionBy(worker)
-        .parquet(path)
-    )
+    write_in_order(dealt, path, worker, "worker_position")
 
 
 def write_worker_summary(load: DataFrame, path: str) -> None:

@@ -16,15 +16,18 @@ from tessera.functions.rules import SEGMENTS, segment_column
 from tessera.operators.ordinal import order_rows
 from tessera.operators.stats import count_table
 from tessera.plans.triage import (
+    GIVEN_DAYS,
     QUEUE_COLUMNS,
     rank_order,
     STATUS_SHEETS,
     TriageConfig,
+    as_given,
     load_inputs,
     sheet_tier_stats,
     triage_classified,
     with_african,
 )
+from tessera.session import write_in_order
 from tessera.sources.tables import read_table
 
 VIEW_SUFFIX = " No-Africans"
@@ -44,14 +47,14 @@ def report(requests: DataFrame, groups: DataFrame, cfg: TriageConfig, keep: Colu
     queues' tiers and order without another ranking pass.
     """
     classified = triage_classified(requests, groups, cfg).select(
-        *[c for c in QUEUE_COLUMNS if c != "position"], "is_african"
+        *[c for c in QUEUE_COLUMNS if c != "position"], "is_african", GIVEN_DAYS
     )
     ordered = order_rows(classified, rank_order(), ["sheet"])
     view_keep = view_filter() if keep is None else keep & view_filter()
-    queues = ordered.number("position", keep).select(*QUEUE_COLUMNS)
-    views = ordered.number("position", view_keep).withColumn(
+    queues = as_given(ordered.number("position", keep))
+    views = as_given(ordered.number("position", view_keep)).withColumn(
         "sheet", F.concat(F.col("sheet"), F.lit(VIEW_SUFFIX))
-    ).select(*QUEUE_COLUMNS)
+    )
     return queues.unionByName(views)
 
 
@@ -87,13 +90,7 @@ def report_tier_stats(spark: SparkSession, base_dir: str, cfg: TriageConfig | No
 
 def write_report(sheets: DataFrame, path: str) -> None:
     """Write report sheets as one Parquet table partitioned by sheet, rows in position order."""
-    (
-        sheets.repartition("sheet")
-        .sortWithinPartitions("sheet", "position")
-        .write.mode("overwrite")
-        .partitionBy("sheet")
-        .parquet(path)
-    )
+    write_in_order(sheets, path, "sheet", "position")
 
 
 # --- segments and quota ---------------------------------------------------

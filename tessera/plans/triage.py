@@ -24,8 +24,7 @@ from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import with_ordinal
 from tessera.operators.stats import count_table
-from tessera.session import spread
-from tessera.sources.tables import nan_to_null, read_table
+from tessera.sources.tables import DOUBLE_COLUMNS, nan_to_null, read_table, table_path
 
 QUEUE_SHEETS = ("Accepted", "Rejected", "Combined")
 STATUS_SHEETS = ("Accepted", "Rejected")
@@ -33,6 +32,10 @@ QUEUE_COLUMNS = (
     "sheet", "position", "seq", "priority", "request_id", "name", "nationality",
     "type", "gender", "days_waiting", "docs_class",
 )
+# The days waiting as exported; rules and sorting use a copy in which NaN is null.
+GIVEN_DAYS = "_given_days_waiting"
+# Places taken per capped tier where a run follows an earlier one and none are typed in.
+USED_PLACES = {6: 30, 7: 60, 8: 10, 10: 75, 11: 0}
 
 
 @dataclass(frozen=True)
@@ -66,32 +69,28 @@ def african_nationalities(groups: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Nationality groupings are lookup lists; a longer one is treated as an input error.
-MAX_GROUP_VALUES = 10_000
-
-
-def african_list(groups: DataFrame) -> list[str]:
-    """The African nationality strings, collected once (bounded lookup list)."""
-    values = [r[0] for r in african_nationalities(groups).limit(MAX_GROUP_VALUES + 1).collect()]
-    if len(values) > MAX_GROUP_VALUES:
-        raise ValueError(f"nationality grouping has more than {MAX_GROUP_VALUES} African values")
-    return sorted(values)
+# Up to so many nationalities are tested in place; a longer list is joined.
+MAX_INLINE_VALUES = 1000
 
 
 def with_african(df: DataFrame, groups: DataFrame, column: str = "nationality") -> DataFrame:
     """Add boolean ``is_african``: exact membership of ``column`` in the African group.
 
-    The grouping is a small lookup list, so membership is an inlined set test
-    evaluated in generated code rather than a join.
+    The grouping is mostly a short lookup list, so membership is a set test in
+    generated code rather than a join.
     """
-    values = african_list(groups)
+    african = african_nationalities(groups)
+    values = sorted(r[0] for r in african.limit(MAX_INLINE_VALUES + 1).collect() if r[0] is not None)
+    if len(values) > MAX_INLINE_VALUES:
+        joined = df.join(african, F.col(column) == F.col("_afr_nationality"), "left")
+        return joined.withColumn("is_african", F.col("_afr_nationality").isNotNull()).drop("_afr_nationality")
     member = F.col(column).isin(*values) if values else F.lit(False)
     return df.withColumn("is_african", F.coalesce(member, F.lit(False)))
 
 
 def scoped_requests(requests: DataFrame, groups: DataFrame, cfg: TriageConfig) -> DataFrame:
     """Eligible requests, each repeated once per sheet it belongs to (column ``sheet``)."""
-    df = nan_to_null(requests)
+    df = nan_to_null(requests.withColumn(GIVEN_DAYS, F.col("days_waiting")), DOUBLE_COLUMNS)
     if cfg.legacy:
         df = df.filter(
             (F.col("has_mb") == "No") & (F.col("has_contract_mb") == "No") & (F.col("payment_added") == "No")
@@ -140,12 +139,18 @@ def rank_sheets(df: DataFrame, name: str = "position") -> DataFrame:
 def triage_queue(requests: DataFrame, groups: DataFrame, cfg: TriageConfig | None = None) -> DataFrame:
     """Ranked Accepted, Rejected and Combined queues (columns ``QUEUE_COLUMNS``)."""
     cfg = cfg or TriageConfig()
-    classified = triage_classified(requests, groups, cfg).select(*[c for c in QUEUE_COLUMNS if c != "position"])
-    return rank_sheets(classified).select(*QUEUE_COLUMNS)
+    columns = [c for c in QUEUE_COLUMNS if c != "position"]
+    return as_given(rank_sheets(triage_classified(requests, groups, cfg).select(*columns, GIVEN_DAYS)))
+
+
+def as_given(ranked: DataFrame) -> DataFrame:
+    """The queue columns, with the days waiting as the export has them."""
+    return ranked.withColumn("days_waiting", F.col(GIVEN_DAYS)).select(*QUEUE_COLUMNS)
 
 
 def load_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    requests = spread(read_table(spark, base_dir, "permit_requests"))
+    """The request export as stored, NaN included, and the nationality groups."""
+    requests = spark.read.parquet(table_path(base_dir, "permit_requests"))
     return requests, read_table(spark, base_dir, "nationality_groups")
 
 
@@ -154,10 +159,16 @@ def triage_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return triage_queue(*load_inputs(spark, base_dir))
 
 
+def triage_seeded_caps(spark: SparkSession, base_dir: str, used: dict[int, int] | None = None) -> DataFrame:
+    """The three ranked queues when an earlier run has taken some of the capped tiers' places."""
+    cfg = TriageConfig(seeds=USED_PLACES if used is None else used)
+    return triage_queue(*load_inputs(spark, base_dir), cfg)
+
+
 def assign_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request classified once, in input order, with the default caps."""
     requests, groups = load_inputs(spark, base_dir)
-    df = with_african(requests, groups)
+    df = with_african(nan_to_null(requests), groups)
     out = classify(df, TriageConfig().rules(), DEFAULT_TIER, "seq")
     return out.select("seq", "request_id", "priority")
 

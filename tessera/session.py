@@ -65,18 +65,16 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+def write_in_order(rows: DataFrame, path: str, group: str, order: str) -> None:
+    """Write ``rows`` partitioned by ``group``; its files, by name, hold them in ``order``.
 
-    Large inputs already arrive in many file splits and are returned as they
-    are; a table stored as a few unsplittable files would otherwise run every
-    later stage on one or two cores.
+    Rows are dealt to tasks by ranges of (group, order), so that a large group is
+    written by several tasks.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the planned splits keep the input as is.
-        return df
-    # Filters and column pruning still reach the scan through the repartition.
-    return df if splits >= cores else df.repartition(cores)
+    (
+        rows.repartitionByRange(group, order)
+        .sortWithinPartitions(group, order)
+        .write.mode("overwrite")
+        .partitionBy(group)
+        .parquet(path)
+    )

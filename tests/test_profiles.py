@@ -33,8 +33,8 @@ def test_quantiles_within_rank_bound(spark, sf01):
 def test_labels_follow_parameters(spark, sf001):
     got = triage.label_priority(spark, sf001, urgency_days=7, last_day=3).select("priority", "priority_name")
     names = dict(got.distinct().collect())
-    assert names.get(4, "MV in Table for More Than 7 Days") == "MV in Table for More Than 7 Days"
-    assert names.get(5, "Last day to stay in country < 3") == "Last day to stay in country < 3"
+    assert "over 7 days" in names[4]
+    assert "under 3 days" in names[5]
     assert all(v is not None for v in names.values())
 
 
