@@ -37,7 +37,7 @@ def test_report_views_renumber_inherited_order(spark, odd):
 def test_lawp_report_combined_ignores_outcome(spark, sf001):
     lawp = reports.priority_report_lawp(spark, sf001)
     full = reports.priority_report_combined(spark, sf001)
-    pick = lambda df: sorted(df.filter(F.col("sheet").startswith("Combined")).collect())
+    pick = lambda df: sorted(map(repr, df.filter(F.col("sheet").startswith("Combined")).collect()))
     assert pick(lawp) == pick(full)
     outcomes = (
         lawp.filter(F.col("sheet") == "Accepted").select("seq")

@@ -41,6 +41,7 @@ def test_ordinal_independent_of_partitioning(spark, sf01):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         b = triage.triage_requests(spark, sf01)
-        assert sorted(a.collect()) == sorted(b.collect())
+        # As text, since NaN isn't equal to itself.
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
