@@ -31,7 +31,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of several lines that an earlier document has."""
-    return _with_new_text(line_dedup.remove_repeated_chunks(docs), docs.columns)
+    # Written first: a filter on the new text would otherwise be planned below the steps that make it, and repeat them.
+    return _with_new_text(stored(line_dedup.remove_repeated_chunks(docs), "cut-lines"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
