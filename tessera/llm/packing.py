@@ -30,28 +30,52 @@ QUERY_TERMS = 16
 # Neighbours looked at for one that fits before the best is cut.
 NEIGHBOURS = 32
 K1, B = 1.2, 0.75
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
+# Byte-level vocabularies write a byte without a visible Latin-1 character as one from 256 on, in order.
+BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+class WordIds(dict):
+    """Ids of words, as bytes, by the word; a word that is missing is encoded when asked for.
+
+    The tokenizer never joins a letter or digit with the punctuation after it, so
+    a word that ends a phrase is put together from two that are known. All that it
+    does to a run of Latin-1 letters before merging their bytes is to lower their case.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(b".,;:!?#$%&*")
+        if len(core) < len(word) and core[-1:].isalnum():
+            return self[core] + self[word[len(core) :]]
+        plain = word.decode()
+        if plain.isalpha() and max(plain) <= "\xff":
+            shown = plain.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.merges.tokenize(shown)]
+        else:
+            ids = self.tokenizer.encode_batch_fast([plain], add_special_tokens=False)[0].ids
+        self[word] = np.array(ids, "<u4").tobytes()
+        return self[word]
+
+
 class WordCoder:
     """Ids of texts by a tokenizer that drops white space, so that a word's ids don't depend on its neighbours."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known = WordIds(Tokenizer.from_file(path))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, its ids and then ``END_ID``."""
-        split = [(text or "").encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({word for words in split for word in words})
-        for encoded, word in zip(self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), new):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4") for words in split]
+        end, found = np.array([END_ID], "<u4").tobytes(), []
+        for text in texts:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            found.append(np.frombuffer(b"".join(map(self.known.__getitem__, (text or "").encode().split())) + end, "<u4"))
+        return found
 
 
 @lru_cache(2)

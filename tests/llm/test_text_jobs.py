@@ -67,6 +67,14 @@ def test_packing_holds_every_id_once_without_padding(corpus, texts, window):
         assert total <= window and total & (total - 1) == 0
 
 
+def test_words_coded_one_by_one_give_the_ids_of_the_whole_text():
+    coder, tokenizer = packing.WordCoder(WORDS), Tokenizer.from_file(WORDS)
+    letters = " ".join(f"{chr(i)}x {chr(i)}{chr(i)}." for i in range(33, 700))
+    odd = ["It's. dog's, I'll! 's. 't,", "1.5, 2.$$$ ... ?!a?!", "H\u0331. E\u0301 \u0301a \u0391\u03a3.", "<|endoftext|>. x<|endoftext|>,y", "a\u00a0b. c\x1c.", ""]
+    for text in [letters, *odd]:
+        assert coder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_a_seed_takes_the_neighbour_with_its_rare_terms():
     texts = [np.array(x) for x in ([1, 2, 3, 9, 9], [1, 4, 5, 6], [1, 7, 9, 8], [1, 4, 5, 7])]
     shard = packing.Shard(texts, np.array([0, 0.1, 1, 1, 1, 1, 1, 1, 1, 2]), 4.0)
