@@ -3,9 +3,10 @@
 Each document's set of shingles is hashed once; the smallest hash in each of a
 number of bins is its signature, and an empty bin borrows from a filled one that
 a fixed random order names (one-permutation hashing with optimal densification).
-Documents that agree in a band of bins share a bucket. A bucket of n documents
-gives about n candidate pairs, not n * n: every member is compared with the
-bucket's hub, the document that has the most company over all its buckets.
+Documents that agree in a band of bins share a bucket. First every member is
+compared with the bucket's hub, the document that has the most company over all
+its buckets. That joins most groups with about n pairs for n members. Members of
+different components then get further hubs, until each pair of them is compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import LOWER, Spans, blocks, mix, utf8, words
@@ -26,6 +27,8 @@ ROWS = 6
 BINS = BANDS * ROWS
 # Row t names, for every bin, the bin to borrow from at the t-th try.
 BORROW = np.random.default_rng(7).integers(0, BINS, (64 * BINS, BINS))
+# Each round takes this many times the hubs of the one before, up to the most that Spark ranks before its exchange.
+MORE_HUBS, MOST_HUBS = 8, 512
 
 
 def shingle_hashes(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -107,35 +110,60 @@ def _sets(size: int):
     return run
 
 
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """For ``members`` (bucket, doc_id, n_shingles, component): pairs (a, b) of each hub and those of other components.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, doc_id, n_shingles) of buckets with two or more, each a component of its own, and their company.
 
-    The hub is the member with the most company, summed over its buckets; among
-    equals, that with the smallest id.
+    The company of a document is the number of members summed over its buckets.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.countDistinct("component").alias("parts"))
-    sizes = stored(sizes.where("parts > 1").drop("parts"), "bucket-sizes")
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     members = stored(members.join(sizes, "bucket"), "bucket-members")
     company = stored(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
-    ranked = members.join(company, "doc_id")
-    best = F.max(F.struct("company", (-F.col("doc_id")).alias("low"), "n_shingles", "component")).alias("hub")
-    hubs = stored(ranked.groupBy("bucket").agg(best), "hubs")
-    pairs = members.join(hubs, "bucket").where("component != hub.component")
-    return pairs.select((-F.col("hub.low")).alias("a"), F.col("doc_id").alias("b"), F.col("hub.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
+    return members.drop("n").join(company, "doc_id").withColumns({"component": F.col("doc_id"), "peers": F.lit(1).cast("long")})
 
 
-def near_duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, rounds: int = 2
-) -> DataFrame:
+def open_buckets(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` without the ``hubs`` that they were compared with, where a bucket still has several components.
+
+    ``peers`` is how many members of the bucket are in the same component.
+    """
+    left = members.drop("component", "peers").join(hubs.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+    left = left.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    left = stored(left.withColumn("component", F.coalesce("component", "doc_id")), "bucket-members")
+    parts = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = stored(left.join(parts.select("bucket"), "bucket", "left_semi"), "open-buckets")
+    peers = left.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
+    return left.join(peers, ["bucket", "component"])
+
+
+def choose_hubs(members: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` hubs of each bucket: from its smallest components first, then those with the most company.
+
+    Of two documents in different components, one is outside the largest, so
+    that a large component needs no hubs of its own.
+    """
+    order = Window.partitionBy("bucket").orderBy("peers", F.desc("company"), "doc_id")
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+
+
+def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (low, high, hub) of each hub and the members of other components whose number of shingles allows a link."""
+    hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("component").alias("its"), F.col("n_shingles").alias("n"))
+    near = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
+    pairs = members.join(hubs, "bucket").where((F.col("component") != F.col("its")) & near)
+    pairs = pairs.select(F.least("hub", "doc_id").alias("low"), F.greatest("hub", "doc_id").alias("high"), "hub")
+    return pairs.groupBy("low", "high").agg(F.max("hub").alias("hub"))
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     Two documents are linked if their sets of ``size``-word shingles have at
     least ``percent`` of their union in common; component_id is the smallest id
     reached over links, and the document that has it is kept. Documents without
     words (null, empty or blank texts) are linked with none. Equal sets count
-    as one document in the search. In each further round, the members of a
-    bucket that the hub's component has not taken in get a hub of their own.
-    Ids are whole numbers; rows that share an id are linked with each other.
+    as one document in the search. It ends when no bucket holds two documents
+    of different components that have not been compared. Ids are whole numbers;
+    rows that share an id are linked with each other.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>"
@@ -146,27 +174,36 @@ def near_duplicate_groups(
     firsts = F.coalesce("first", "doc_id")
     rows = sketches.join(copies, ["s1", "s2", "n_shingles"], "left").select("doc_id", "n_shingles", firsts.alias("first"), "bands")
     members = rows.where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    members = members.withColumn("component", F.col("doc_id"))
-
-    links = None
-    for _ in range(rounds):
-        pairs = stored(hub_pairs(members).distinct(), "candidates")
-        pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
-        found = confirmed(texts, pairs, size, percent)
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-        members = members.drop("component").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    members = stored(shared_buckets(members), "open-buckets")
+    wanted = members.select("doc_id").distinct()
+    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
+
+    labels = docs.sparkSession.createDataFrame([], "node long, component long")
+    links = compared = None
+    most = 1
+    while not members.isEmpty():
+        hubs = stored(choose_hubs(members, most), "hubs")
+        pairs = hub_pairs(members, hubs, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["low", "high"], "left_anti")
+        pairs = stored(pairs, "candidates")
+        compared = pairs if compared is None else compared.union(pairs)
+        found = confirmed(sets, pairs, percent)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(links)
+        members = stored(open_buckets(members, hubs, labels), "open-buckets")
+        most = min(MORE_HUBS * most, MOST_HUBS)
 
     component = F.coalesce("component", "first")
     joined = rows.drop("bands").join(labels.withColumnRenamed("node", "first"), "first", "left")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets of shingles are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
+def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) for the ``pairs`` (low, high, hub) whose whole ``sets`` of shingles are similar enough."""
+    other = F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    pairs = pairs.select(F.col("hub").alias("a"), other.alias("b"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
