@@ -1,97 +1,75 @@
 """Removal of passages of several lines that stand elsewhere in the corpus too.
 
-Lines are grouped into chunks whose borders depend on the lines before them
-alone: a chunk ends where a hash rolled over the last ``WINDOW`` line hashes
-meets a fixed remainder. A passage is thus cut alike wherever it stands. Of the
-chunks with equal text, the first (by document id, then place) stays. All steps
-are DataFrame operations.
+A chunk reaches from one line that isn't blank to the next, so that each line is
+in a chunk with the one before it and in one with the one after it. Every passage
+of two or more such lines is made of whole chunks, wherever it stands. Of the
+chunks with equal text, the first (by document id, then place) is no reason to
+remove its lines; all others are. The first copy of any line thus stays. All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, stored
 
-# Lines that decide on a border; one line in SPACING is a border on average.
-WINDOW = 2
-SPACING = 4
 
+def chunked(rows: DataFrame) -> DataFrame:
+    """For ``rows`` (doc_id, text): doc_id, lines and chunks, an array of (first line, number of lines), counted from 1."""
+    rows = rows.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    full = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.length(F.trim(F.get("lines", i - 1))) > 0)
+    rows = rows.withColumn("full", full)
+    chunks = F.transform("full", lambda at, k: F.struct(at.alias("at"), (F.get("full", k + 1) - at + 1).alias("n")))
+    return rows.select("doc_id", "lines", F.filter(chunks, lambda c: c["n"].isNotNull()).alias("chunks"))
 
-def chunked(rows: DataFrame, text: Column, window: int, spacing: int) -> DataFrame:
-    """Add ``lines`` and ``chunks``, an array of (first line, number of lines), counted from 1."""
-    rows = rows.withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n", -1))
-    rows = rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
 
-    def border(i):
-        rolled = F.xxhash64(F.slice("hashes", F.greatest(i - (window - 1), F.lit(1)), F.least(i, F.lit(window))))
-        return (i == F.size("hashes")) | (F.pmod(rolled, F.lit(spacing)) == 0)
+def chunk_digests(rows: DataFrame) -> DataFrame:
+    """One row per chunk: doc_id, at, n and half of the SHA-256 digest of its text, which stands for the text."""
 
-    rows = rows.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("hashes")), border))
+    def with_body(c):
+        return F.struct(c["at"].alias("at"), c["n"].alias("n"), F.array_join(F.slice("lines", c["at"], c["n"]), "\n").alias("body"))
 
-    def chunk(end, k):
-        before = F.coalesce(F.get("ends", k - 1), F.lit(0))
-        return F.struct((before + 1).alias("at"), (end - before).alias("n"))
-
-    return rows.withColumn("chunks", F.transform("ends", chunk)).drop("hashes", "ends")
-
-
-def chunk_texts(rows: DataFrame) -> DataFrame:
-    """One row per chunk with two or more lines that are not blank: doc_id, at, body and two hashes of it."""
-    body = F.slice("lines", F.col("c.at"), F.col("c.n"))
-    full = F.size(F.filter(body, lambda line: F.length(F.trim(line)) > 0))
     # explode would first filter on size(chunks) > 0, with the expressions that make the chunks copied into it.
-    each = rows.select("doc_id", "lines", F.explode_outer("chunks").alias("c")).where((F.col("c.n") > 1) & (full > 1))
-    each = each.select("doc_id", F.col("c.at").alias("at"), F.array_join(body, "\n").alias("body"))
-    return each.select("*", F.xxhash64("body").alias("h1"), F.xxhash64(F.lit(1), F.col("body")).alias("h2"))
+    each = rows.select("doc_id", F.explode_outer(F.transform("chunks", with_body)).alias("c")).where("c is not null")
+    digest = F.unhex(F.substring(F.sha2("c.body", 256), 1, 32)).alias("digest")
+    return each.select("doc_id", "c.at", "c.n", digest)
 
 
-def repeated_chunks(texts: DataFrame, window: int = WINDOW, spacing: int = SPACING) -> DataFrame:
-    """For ``texts`` (doc_id, text): doc_id and drops, the first lines of the chunks to remove from it."""
-    rows = chunked(texts, F.col("text"), window, spacing)
+def repeated_chunks(texts: DataFrame) -> DataFrame:
+    """For ``texts`` (doc_id, text): doc_id and drops, the chunks (at, n) whose lines are to be removed from it."""
+    found = chunk_digests(chunked(texts))
     place = F.struct("doc_id", "at")
-    found = chunk_texts(rows).select("doc_id", "at", "h1", "h2")
-    counted = found.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    repeated = stored(counted.where("n > 1").drop("n"), "repeated-chunks")
-    marks = found.join(repeated, ["h1", "h2"]).select("doc_id", "at", "h1", "h2", (place != F.col("first")).alias("later"))
-    marks = stored(marks, "chunk-marks")
-
-    # Only chunks whose hashes occur twice are read again, to compare their bytes.
-    suspects = marks.groupBy("doc_id").agg(F.collect_set("at").alias("ats"))
-    again = rows.join(suspects, "doc_id")
-    again = again.withColumn("chunks", F.filter("chunks", lambda c: F.array_contains("ats", c["at"])))
-    bodies = chunk_texts(again).groupBy("h1", "h2").agg(F.min("body").alias("low"), F.max("body").alias("high"))
-    unequal = bodies.where("low != high").select("h1", "h2")
-    drops = marks.where("later").join(unequal, ["h1", "h2"], "left_anti")
-    return stored(drops.groupBy("doc_id").agg(F.collect_set("at").alias("drops")), "chunk-drops")
-
-
-def remove_repeated_chunks(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, spacing: int = SPACING
-) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and columns n_lines and n_removed_lines added.
+    counted = found.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first"))
+    repeated = stored(counted.where("times > 1").drop("times"), "repeated-chunks")
+    later = found.join(repeated, "digest").where(place != F.col("first"))
+    return stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("drops")), "chunk-drops")
+
+
+def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the lines of repeated chunks cut out of ``text``, and columns n_lines and n_removed_lines added.
 
     Other columns pass through; columns that already have these two names are
     replaced. A null text stays null. Rows that share an id are treated alike,
     and rows without an id are kept whole. A text made of repeated chunks alone
     becomes empty; its row stays. An empty table gives an empty table.
     """
-    drops = repeated_chunks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), window, spacing)
+    drops = repeated_chunks(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
     row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
     rows = docs.select(row, F.col(doc_id).alias("doc_id")).join(drops, "doc_id", "left")
     old = F.col(f"row.`{text}`")
-    rows = chunked(rows, old, window, spacing).withColumn(
-        "kept", F.filter("chunks", lambda c: ~F.array_contains(F.coalesce("drops", F.array().cast("array<int>")), c["at"]))
-    )
-    lines = F.flatten(F.transform("kept", lambda c: F.slice("lines", c["at"], c["n"])))
-    new = F.when(F.col("drops").isNull(), old).otherwise(F.array_join(lines, "\n"))
-    n_kept = F.aggregate("kept", F.lit(0), lambda n, c: n + c["n"])
+    rows = rows.withColumn("lines", F.split(F.coalesce(old, F.lit("")), "\n", -1))
+    gone = F.flatten(F.transform("drops", lambda c: F.sequence(c["at"], c["at"] + c["n"] - 1)))
+    every = F.sequence(F.lit(1), F.size("lines"))
+    rows = rows.withColumn("kept", F.when(F.col("drops").isNull(), every).otherwise(F.array_except(every, gone)))
+    left = F.array_join(F.transform("kept", lambda i: F.get("lines", i - 1)), "\n")
+    new = F.when(F.col("drops").isNull(), old).otherwise(left)
     return rows.select(
         *[(new if c == text else F.col(f"row.`{c}`")).alias(c) for c in others],
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - n_kept).cast("long").alias("n_removed_lines"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed_lines"),
     )
 
 
