@@ -11,6 +11,7 @@ tasks is therefore little more than the last sequences of each group.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -104,7 +105,7 @@ def _placed(rows: list[tuple], sequence: np.ndarray, place: np.ndarray, stays: n
     return kind.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-def _encode_and_pack(path: str, window: int, group: int):
+def _encode_and_pack(path: str, window: int, group: int, slack: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = word_coder(path), np.array([END_ID], "<u4")
         # Sequences are numbered within the task, and tasks from 1 on; smaller numbers are left to later rounds.
@@ -113,7 +114,7 @@ def _encode_and_pack(path: str, window: int, group: int):
         def packed():
             lengths = np.array([r[3] for r in rows])
             sequence, place = best_fit(lengths, window)
-            return _placed(rows, sequence, place, certified(lengths, sequence, window, SLACK), number), int(sequence.max()) + 1
+            return _placed(rows, sequence, place, certified(lengths, sequence, window, slack), number), int(sequence.max()) + 1
 
         for batch in blocks(batches, "text"):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(batch.column("text").to_pylist())):
@@ -133,7 +134,7 @@ def _encode_and_pack(path: str, window: int, group: int):
     return run
 
 
-def _pack_again(window: int, round_number: int, last: bool):
+def _pack_again(window: int, round_number: int, slack: float):
     def run(key, table):
         """Pack a group anew; if that takes no fewer sequences than before, the old ones stay for good."""
         table = table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -144,26 +145,29 @@ def _pack_again(window: int, round_number: int, last: bool):
             sequence, place = before, table.column("offset").to_numpy()
             stays = np.ones(int(before.max()) + 1, bool)
         else:
-            stays = certified(lengths, sequence, window, 1.0 if last else SLACK) | last
+            stays = certified(lengths, sequence, window, slack)
         rows = list(zip(*(table.column(c).to_pylist() for c in ("doc_id", "piece", "start", "length", "ids"))))
-        return _placed(rows, sequence, place, stays, -((key[0].as_py() * ROUNDS + round_number + 1) << 32), pa.Table)
+        return _placed(rows, sequence, place, stays, -(((round_number + 1) << 26 | key[0].as_py()) << 32), pa.Table)
 
     return run
 
 
-def pack_best_fit(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, group: int = GROUP) -> DataFrame:
+def pack_best_fit(
+    docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, group: int = GROUP, rounds: int = ROUNDS
+) -> DataFrame:
     """The pieces of all documents: doc_id, piece, start, length, ids, sequence_id and offset.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can open.
     A document is its ids and one end id; a null text is the end id alone. Only
     documents longer than ``window`` are cut, into pieces of that length and a
     last one. ``ids`` holds little-endian 32-bit numbers. Rows with equal or null
-    ids are packed one by one. ``group`` pieces are packed at a time.
+    ids are packed one by one. ``group`` pieces are packed at a time, and documents
+    exchanged up to ``rounds`` times.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = stored(texts.mapInArrow(_encode_and_pack(tokenizer, window, group), PLACED), "packed-texts")
+    found = stored(texts.mapInArrow(_encode_and_pack(tokenizer, window, group, SLACK if rounds else math.inf), PLACED), "packed-texts")
     done = found.where("not open")
-    for k in range(ROUNDS):
+    for k in range(rounds):
         left = found.where("open")
         n = left.count()
         if not n:
@@ -171,7 +175,8 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         groups = -(-n // group)
         # A sequence goes to one group as a whole, so that the group can tell whether it has improved.
         own = F.pmod(F.xxhash64("sequence_id"), F.lit(groups)).alias("part")
-        again = left.groupBy(own).applyInArrow(_pack_again(window, k, k == ROUNDS - 1 or groups == 1), PLACED)
+        slack = math.inf if groups == 1 or k == rounds - 1 else SLACK
+        again = left.groupBy(own).applyInArrow(_pack_again(window, k, slack), PLACED)
         found = stored(again, "exchanged-texts")
         done = done.union(found.where("not open"))
     return done.drop("open")

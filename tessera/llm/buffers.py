@@ -89,10 +89,10 @@ class Spans:
         return mix((self.sums[width:] - self.sums[:n]) * self.up[:n])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between ASCII spaces, and the place of each row's first word (one more than rows)."""
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between bytes that are ``space``, and the place of each row's first word (one more than rows)."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(space[data], out=inside[1:-1])
     change = inside[1:] != inside[:-1]
     # A row's end also ends its last word, and the next row begins another.
     seams = offsets[1:-1]

@@ -93,11 +93,13 @@ def leading_vectors(diagonal: np.ndarray, beside: np.ndarray, values: np.ndarray
             begin = k
         x = pick.standard_normal(len(diagonal))
         for _ in range(5):
-            x = solve_shifted(diagonal, beside, value, x / np.linalg.norm(x))
-            x /= np.max(np.abs(x))
-            for _ in range(2):
+            x = solve_shifted(diagonal, beside, value, x)
+            # Little may be left of a vector near the others, so it is brought to unit length and cleared again.
+            for _ in range(3):
+                x /= np.max(np.abs(x))
                 x -= found[begin:k].T @ (found[begin:k] @ x)
-        found[k] = x / np.linalg.norm(x)
+                x /= np.linalg.norm(x)
+        found[k] = x
     return found
 
 
