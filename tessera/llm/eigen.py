@@ -99,7 +99,9 @@ def leading_vectors(diagonal: np.ndarray, beside: np.ndarray, values: np.ndarray
                 x /= np.max(np.abs(x))
                 x -= found[begin:k].T @ (found[begin:k] @ x)
                 x /= np.linalg.norm(x)
-        found[k] = x
+        # Vectors outside the cluster are orthogonal but for rounding.
+        x -= found[:k].T @ (found[:k] @ x)
+        found[k] = x / np.linalg.norm(x)
     return found
 
 
