@@ -28,8 +28,9 @@ LONGEST = 5
 SUPPORT = 100
 TOP = 2000
 UNKNOWN = "und"
-# Text mined or counted at once, but for a longer one; its arrays take about ten times as much.
+# Text mined at once, and text counted at once, but for a longer one; arrays take some ten and twenty times as much.
 SHARD_BYTES = 1 << 25
+COUNTED_BYTES = 1 << 24
 HASHED_BYTES = 1 << 20
 # Bits of the map of candidates: 16 MB, whatever the input.
 MAP_BITS = 1 << 27
@@ -44,7 +45,8 @@ class Shard:
         self.lang = rows.column("lang").combine_chunks()
         data, offsets = utf8(rows.column("text").cast(pa.large_string()).combine_chunks())
         self.data = LOWER[data]
-        self.starts, self.ends, self.first = words(self.data, offsets, BLANK | BREAK)
+        starts, ends, self.first = words(self.data, offsets, BLANK | BREAK)
+        self.starts, self.ends = starts.astype(np.int32), ends.astype(np.int32)
         self.own = np.empty(len(self.starts), np.uint64)
         begin = 0
         while begin < len(self.own):
@@ -79,7 +81,7 @@ class Shard:
 
     def texts(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin ``at``, joined by single spaces."""
-        starts, ends = self.starts[at], self.ends[at + length - 1]
+        starts, ends = self.starts[at].astype(np.int64), self.ends[at + length - 1].astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(ends - starts)])
         source = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
         found = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[source])])
@@ -89,18 +91,18 @@ class Shard:
         return self.lang.take(pa.array(np.searchsorted(self.first, at, side="right") - 1))
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """Join ``batches`` to tables of about ``SHARD_BYTES`` of text, each with that size."""
+def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, pa.Table]]:
+    """Join ``batches`` to tables of about ``most`` bytes of text, each with its size."""
     held, size = [], 0
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         begin = 0
         while begin < batch.num_rows:
             ends = np.cumsum(sizes[begin:])
-            n = max(1, int(np.searchsorted(ends, SHARD_BYTES - size, side="right")))
+            n = max(1, int(np.searchsorted(ends, most - size, side="right")))
             held.append(batch.slice(begin, n))
             size, begin = size + int(ends[n - 1]), begin + n
-            if size >= SHARD_BYTES or begin < batch.num_rows:
+            if size >= most or begin < batch.num_rows:
                 yield size, pa.Table.from_batches(held)
                 held, size = [], 0
     if held:
@@ -127,7 +129,7 @@ def _mine(shortest: int, longest: int, support: int, total: int, known):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(known.value, np.uint8) if known else None
-        for size, rows in shards(batches):
+        for size, rows in shards(batches, SHARD_BYTES):
             least = max(1, -(-support * size // total))
             found = [(np.zeros(1, np.uint64), np.array([least - 1]))]
 
@@ -153,7 +155,7 @@ def _count(longest: int, known):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(known.value, np.uint8)
-        for _, rows in shards(batches):
+        for _, rows in shards(batches, COUNTED_BYTES):
             shard = Shard(rows)
             whole = pa.table({"lang": shard.lang, "n": np.diff(shard.first)}).group_by("lang").aggregate([("n", "sum")])
             found = [(whole["lang"].combine_chunks(), pa.array([""] * len(whole), pa.large_string()), whole["n_sum"].combine_chunks())]

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tessera.llm import phrases
@@ -43,14 +44,16 @@ def rows():
     return made + [("en", fixed)] * 9 + [("en", None), ("en", ""), (None, " \t"), ("fr", "a" * 5000 + "\x00 b\x7f")]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 25, 700])
-def test_equals_counting_everything(spark, rows, monkeypatch, shard_bytes):
-    # Tasks read the size of a shard where they run, so it is set in a module that is sent to them.
-    made = spark.createDataFrame([(1, t, lang, "x", "y") for lang, t in rows], SCHEMA).repartition(3)
-    monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
-    batches = made.selectExpr("coalesce(lang, 'und') lang", "text", "xxhash64(coalesce(lang, 'und')) seed").toArrow().to_batches()
-    sizes = [size for size, _ in phrases.shards(iter(batches))]
-    assert len(sizes) == 1 if shard_bytes > 700 else len(sizes) > 9
+def test_shards_hold_every_row(rows):
+    batch = pa.RecordBatch.from_pylist([{"text": t} for _, t in rows])
+    for most in (1, 700, 1 << 20):
+        found = list(phrases.shards(iter([batch, batch]), most))
+        assert [r["text"] for _, part in found for r in part.to_pylist()] == [t for _, t in rows] * 2
+        assert all(size == sum(len((r["text"] or "").encode()) for r in part.to_pylist()) for size, part in found)
+
+
+def test_equals_counting_everything(spark, rows):
+    made = spark.createDataFrame([(1, t, lang, "x", "y") for lang, t in rows], SCHEMA).repartition(7)
     found = phrases.frequent_phrases(made, support=9)
     want = counted(rows)
     assert {(r.lang, r.phrase): r.n for r in found.collect()} == {
