@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.buffers import LOWER, Spans, mix, utf8, words
+from tessera.llm.buffers import LOWER, Spans, blocks, mix, utf8, words
 from tessera.llm.tables import documents, stored
 
 LONGEST = 5
@@ -31,6 +31,7 @@ UNKNOWN = "und"
 # Text mined at once, and text counted at once, but for a longer one; arrays take some ten and twenty times as much.
 SHARD_BYTES = 1 << 25
 COUNTED_BYTES = 1 << 24
+PARSED_BYTES = 1 << 22
 HASHED_BYTES = 1 << 20
 # Bits of the map of candidates: 16 MB, whatever the input.
 MAP_BITS = 1 << 27
@@ -55,30 +56,14 @@ class Shard:
             part = Spans(self.data[base : self.ends[stop - 1]])
             self.own[begin:stop] = part.hashes(self.starts[begin:stop] - base, self.ends[begin:stop] - base)
             begin = stop
-        breaks = np.concatenate([[0], np.cumsum(BREAK[self.data], dtype=np.int32)])
+        breaks = np.flatnonzero(BREAK[self.data]).astype(np.int32)
         self.followed = np.zeros(len(self.own), bool)
-        self.followed[:-1] = breaks[self.ends[:-1]] == breaks[self.starts[1:]]
+        self.followed[:-1] = np.searchsorted(breaks, self.ends[:-1]) == np.searchsorted(breaks, self.starts[1:])
         lasts = self.first[1:] - 1
         self.followed[lasts[lasts >= 0]] = False
         seeds = rows.column("seed").to_numpy().astype(np.int64).view(np.uint64)
         self.single = mix(self.own ^ np.repeat(seeds, np.diff(self.first)))
 
-    def walk(self, longest: int, choose: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
-        """Call ``choose(length, places, hashes)`` for the phrases of 1 to ``longest`` words; it says which may grow.
-
-        A phrase is looked at only if both phrases in it that are a word shorter may grow.
-        """
-        at, keys = np.arange(len(self.own)), self.single
-        for length in range(1, longest + 1):
-            if not len(at):
-                return
-            good = choose(length, at, keys)
-            at, keys = at[good], keys[good]
-            # Both a phrase and the one that begins a word later, with no break at the end.
-            pair = np.flatnonzero((np.diff(at) == 1) & self.followed[at[:-1] + length - 1]) if len(at) else at
-            at, keys = at[pair], keys[pair]
-            keys = mix(keys ^ (self.own[np.minimum(at + length, len(self.own) - 1)] * np.uint64(2 * length + 1)))
-
     def texts(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin ``at``, joined by single spaces."""
         starts, ends = self.starts[at].astype(np.int64), self.ends[at + length - 1].astype(np.int64)
@@ -91,6 +76,33 @@ class Shard:
         return self.lang.take(pa.array(np.searchsorted(self.first, at, side="right") - 1))
 
 
+def walk(own: np.ndarray, single: np.ndarray, followed: np.ndarray, longest: int, choose: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> None:
+    """Call ``choose(length, places, hashes)`` for the phrases of 1 to ``longest`` words; it says which may grow.
+
+    ``own`` are the hashes of the words, ``single`` the same by language. A phrase is
+    looked at only if both phrases in it that are a word shorter may grow.
+    """
+    at, keys = np.arange(len(own), dtype=np.int32), single
+    for length in range(1, longest + 1):
+        if not len(at):
+            return
+        good = choose(length, at, keys)
+        at, keys = at[good], keys[good]
+        # Both a phrase and the one that begins a word later, with no break at the end.
+        pair = np.flatnonzero((np.diff(at) == 1) & followed[at[:-1] + length - 1]) if len(at) else at
+        at, keys = at[pair], keys[pair]
+        keys = mix(keys ^ (own[np.minimum(at + length, len(own) - 1)] * np.uint64(2 * length + 1)))
+
+
+def hashed(rows: pa.Table) -> list[np.ndarray]:
+    """``own``, ``single`` and ``followed`` of all words of ``rows``, without their texts."""
+    parts = []
+    for block in blocks(rows.to_batches(), "text", PARSED_BYTES):
+        part = Shard(pa.Table.from_batches([block]))
+        parts.append((part.own, part.single, part.followed))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, pa.Table]]:
     """Join ``batches`` to tables of about ``most`` bytes of text, each with its size."""
     held, size = [], 0
@@ -112,7 +124,8 @@ def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int,
 def groups_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of equal ``keys`` side by side, where each group begins in it, and the groups' sizes."""
     order = np.argsort(keys)
-    begins = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]))
+    keys = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return order, begins, np.diff(np.append(begins, len(keys)))
 
 
@@ -143,7 +156,7 @@ def _mine(shortest: int, longest: int, support: int, total: int, known):
                 good[order] = np.repeat(often, counts)
                 return good
 
-            Shard(rows).walk(longest, choose)
+            walk(*hashed(rows), longest, choose)
             keys, extra = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64), mask=np.arange(len(keys)) == 0), pa.array(extra)], names=["key", "extra"])
 
@@ -169,7 +182,7 @@ def _count(longest: int, known):
                     found.append((shard.langs(first), shard.texts(first, length), pa.array(counts)))
                 return good
 
-            shard.walk(longest, choose)
+            walk(shard.own, shard.single, shard.followed, longest, choose)
             for lang, phrase, n in found:
                 yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase.cast(pa.string()), n], names=["lang", "phrase", "n"])
 
