@@ -1,11 +1,15 @@
 """Dense row numbers over a global order without a single-partition window.
 
-``Window.orderBy`` with no partition key (or a partition key with few hot
-values such as a queue sheet) moves every row into one task. Instead the rows
-are range-partitioned on the sort keys into contiguous buckets, numbered
-locally inside each bucket, and shifted by the running total of the earlier
-buckets. Only one row per bucket (and group) is aggregated to compute the
-offsets, so the plan scales with the cluster and tolerates hot keys.
+``Window.orderBy`` with no partition key (or with few hot values, such as a queue
+sheet) moves every row into one task. Here a bounded sample of the sort keys
+fixes the limits of contiguous ranges once, and an expression tells each row its
+range. Rows are numbered within their range and shifted by the number of rows in
+the earlier ones. The input is read again for each step, with only the columns
+that the step needs; no full rows are cached or checkpointed. Up to a million rows
+are one range, as one task sorts them well.
+
+Sort keys are names or columns, all ascending with nulls first; ``rising`` and
+``falling`` give the keys of other orders.
 """
 
 from __future__ import annotations
@@ -13,102 +17,133 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize, maybe_broadcast
+from tessera.session import is_small, materialize, maybe_broadcast
 
 # Largest n for which Spark plans a partial per-group limit
 # (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
 GROUP_LIMIT_MAX = 1000
+# Rows whose keys reach the driver to fix the ranges.
+SAMPLE_ROWS = 10_000
+MAX_RANGES = 1024
+# So many rows are numbered without ranges.
+ONE_RANGE_ROWS = 1_000_000
 
-_BUCKET = "_ord_bucket"
-_LOCAL = "_ord_local"
+_RANGE = "_ord_range"
+_BEFORE = "_ord_before"
 
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@dataclass(frozen=True)
-class OrderedRows:
-    """Rows range-partitioned on a total order, sorted within each bucket and checkpointed.
+def rising(c) -> list[Column]:
+    """Sort keys of ``c`` ascending, nulls last."""
+    return [_as_col(c).isNull(), _as_col(c)]
+
+
+def falling(c) -> list[Column]:
+    """Sort keys of a number ``c`` descending, nulls last."""
+    return [_as_col(c).isNull(), -_as_col(c)]
+
+
+def range_column(df: DataFrame, keys: Sequence[Column], ranges: int) -> Column:
+    """An expression for the number of a row's range: about equally many rows each, in the order of ``keys``.
 
-    Any subset of the rows can then be numbered densely in that order without
-    another range exchange: a filter keeps each bucket's rows in order, so
-    their positions inside the bucket plus the running totals of the earlier
-    buckets give the ordinal.
+    The sample is the rows with the smallest hashes of their keys, so it is the
+    same however often the input is read. At most ``SAMPLE_ROWS`` reach the driver.
     """
+    named = [k.alias(f"k{i}") for i, k in enumerate(keys)]
+    names = [f"k{i}" for i in range(len(keys))]
+    sample = df.select(*named)
+    types = [field.dataType for field in sample.schema.fields]
+    rows = sample.orderBy(F.xxhash64(*names)).limit(SAMPLE_ROWS).orderBy(*names).collect()
+    ranges = min(ranges, MAX_RANGES, len(rows))
+    limits = [rows[len(rows) * i // ranges] for i in range(1, ranges)] if ranges > 1 else []
+    if not limits:
+        return F.lit(0)
+    own = F.struct(*named)
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(row, types, names)]) for row in limits])
+    # Halving steps: each adds its width if the limit that far on isn't beyond the row. The row's
+    # key is carried along, as it would otherwise be worked out again in each step.
+    steps = F.lit([1 << i for i in range(len(limits).bit_length() - 1, -1, -1)])
+
+    def step_on(state, step):
+        on = F.when(F.get(bounds, state["at"] + step - 1) <= state["key"], step).otherwise(0)
+        return F.struct((state["at"] + on).alias("at"), state["key"].alias("key"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), own.alias("key")), step_on, lambda state: state["at"])
+
+
+def _joined(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of ``table`` where all of ``on`` are equal, nulls included."""
+    renamed = {c: f"_ord_k{i}" for i, c in enumerate(on)}
+    table = maybe_broadcast(table.withColumnsRenamed(renamed))
+    return rows.join(table, [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows that know their range in a total order; any subset of them can be numbered."""
 
     rows: DataFrame
     columns: tuple[str, ...]
+    keys: tuple[Column, ...]
     partition_by: tuple[str, ...]
+    ranged: bool
+
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        """Rows in each range of each group, and before it."""
+        earlier = Window.partitionBy(*self.partition_by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        counts = rows.groupBy(*self.partition_by, _RANGE).agg(F.count(F.lit(1)).alias("_ord_n"))
+        return materialize(counts).withColumn(_BEFORE, F.coalesce(F.sum("_ord_n").over(earlier), F.lit(0)))
+
+    def _numbered(self, rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+        groups = [*self.partition_by, _RANGE]
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*self.keys))
+        return _joined(rows.withColumn("_ord_place", place), counts, groups).withColumn(name, F.col(_BEFORE) + F.col("_ord_place"))
 
     def number(self, name: str = "ordinal", keep: Column | None = None) -> DataFrame:
         """The rows (those satisfying ``keep``, if given) with ``name`` = 1, 2, ... per group."""
         rows = self.rows if keep is None else self.rows.filter(keep)
-        pid = F.spark_partition_id().cast("long")
-        # monotonically_increasing_id is (partition << 33) + row index within the
-        # partition; the checkpointed partitions are the buckets, in sorted order.
-        local = rows.withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        group_cols = [_BUCKET, *self.partition_by]
-        counts = local.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("_ord_n"), F.min(_LOCAL).alias("_ord_first")
-        )
-        running = Window.partitionBy(*self.partition_by).orderBy(_BUCKET).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        # Rename the keys so the join back is not a self-join on shared columns.
-        renamed = {c: f"_ord_k{i}" for i, c in enumerate(group_cols)}
-        offsets = counts.select(
-            *[F.col(c).alias(a) for c, a in renamed.items()],
-            "_ord_first",
-            F.coalesce(F.sum("_ord_n").over(running), F.lit(0)).alias("_ord_offset"),
-        )
-        offsets = maybe_broadcast(offsets)
-        cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-        joined = local.join(offsets, cond, "inner")
-        return joined.select(
-            *self.columns,
-            (F.col("_ord_offset") + F.col(_LOCAL) - F.col("_ord_first") + 1).alias(name),
-        )
-
-
-def order_rows(
-    df: DataFrame,
-    order_by: Sequence,
-    partition_by: Sequence[str] = (),
-    buckets: int | None = None,
-) -> OrderedRows:
-    """Range-partition ``df`` on (``partition_by``, ``order_by``) and freeze the buckets.
-
-    ``order_by`` must make the order total (end it with a unique column such
-    as ``seq``), otherwise ties are numbered in an arbitrary order.
+        if not self.ranged:
+            place = F.row_number().over(Window.partitionBy(*self.partition_by).orderBy(*self.keys))
+            return rows.select(*self.columns, place.cast("long").alias(name))
+        counts = self._counts(rows).drop("_ord_n")
+        return self._numbered(rows, counts, name).select(*self.columns, name)
+
+    def nth(self, wanted: DataFrame, n: str) -> DataFrame:
+        """For each group that ``wanted`` names, its row at place ``n``, a column of ``wanted``, if it has so many.
+
+        Counting tells which range holds that row, so only that range is sorted.
+        """
+        hit = _joined(self._counts(self.rows), wanted.select(*self.partition_by, F.col(n).alias("_ord_want")), self.partition_by)
+        hit = hit.filter((F.col(_BEFORE) < F.col("_ord_want")) & (F.col("_ord_want") <= F.col(_BEFORE) + F.col("_ord_n")))
+        found = self._numbered(self.rows, hit.drop("_ord_n"), "_ord_at")
+        return found.filter(F.col("_ord_at") == F.col("_ord_want")).select(*self.columns)
+
+
+def order_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (), buckets: int | None = None) -> OrderedRows:
+    """Give each row of ``df`` its range in the order of (``partition_by``, ``order_by``).
+
+    ``order_by`` must make the order total (end it with a unique column such as
+    ``seq``), otherwise ties are numbered in an arbitrary order. ``buckets`` is the
+    number of ranges; without it there are twice as many as shuffle partitions, or
+    one for up to ``ONE_RANGE_ROWS`` rows.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(p).asc_nulls_first() for p in partition_by] + [_as_col(c) for c in order_by]
-    # The range exchange samples its input in a separate job; keep the input so
-    # the sampling and the shuffle read it once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    bucketed = (
-        source.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_BUCKET, F.spark_partition_id().cast("long"))
-    )
-    # Range boundaries are sampled, so freeze them once for every consumer.
-    rows = materialize(bucketed)
-    source.unpersist()
-    return OrderedRows(rows, tuple(df.columns), tuple(partition_by))
+    keys = tuple(_as_col(c) for c in order_by)
+    ranged = buckets is not None or not is_small(df, ONE_RANGE_ROWS)
+    own = F.lit(0)
+    if ranged:
+        n = buckets or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        own = range_column(df, [*map(F.col, partition_by), *keys], n)
+    return OrderedRows(df.withColumn(_RANGE, own), tuple(df.columns), keys, tuple(partition_by), ranged)
 
 
 def with_ordinal(
-    df: DataFrame,
-    order_by: Sequence,
-    partition_by: Sequence[str] = (),
-    name: str = "ordinal",
-    buckets: int | None = None,
+    df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "ordinal", buckets: int | None = None
 ) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... in ``order_by`` order within each ``partition_by`` group."""
     return order_rows(df, order_by, partition_by, buckets).number(name)

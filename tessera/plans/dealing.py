@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import destination_id, destination_id_or_link, has_visible_char
 from tessera.operators.deal import deal, first_seen_order, numbered_names
-from tessera.operators.ordinal import with_ordinal
+from tessera.operators.ordinal import rising, with_ordinal
 from tessera.operators.stats import count_table
 from tessera.session import is_small, scratch_path, write_in_order
 from tessera.sources.tables import read_table
@@ -151,7 +151,7 @@ def distribute_quota_legacy(spark: SparkSession, base_dir: str, n: int = 2) -> D
     rows = queue.filter(
         (F.col("sheet") == "Combined") & F.col("request_id").isNotNull() & F.col("name").isNotNull()
     )
-    dealt = deal(rows, [F.col("priority").asc_nulls_last(), F.col("seq")], n, "_idx")
+    dealt = deal(rows, [*rising("priority"), F.col("seq")], n, "_idx")
     return dealt.select(
         numbered_names("_idx").alias("worker_name"), "worker_position", "priority", "request_id", "name",
         "type", "gender", "priority_name",

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ordinal import top_n_per_group, with_ordinal
+from tessera.operators.ordinal import falling, rising, top_n_per_group, with_ordinal
 from tessera.sources.tables import read_table
 
 
 def rank_sheets_by_priority(queue: DataFrame, name: str = "rank") -> DataFrame:
     """Number each sheet by priority (nulls last), longest waiting (nulls last), then seq."""
-    order = [F.col("priority").asc_nulls_last(), F.col("days_waiting").desc_nulls_last(), F.col("seq")]
+    order = [*rising("priority"), *falling("days_waiting"), F.col("seq")]
     return with_ordinal(queue, order, ["sheet"], name)
 
 

@@ -22,7 +22,7 @@ from tessera.functions.rules import (
 )
 from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
 from tessera.operators.classify import capped_admissions, classify
-from tessera.operators.ordinal import with_ordinal
+from tessera.operators.ordinal import falling, rising, with_ordinal
 from tessera.operators.stats import count_table
 from tessera.sources.tables import DOUBLE_COLUMNS, nan_to_null, read_table, table_path
 
@@ -128,7 +128,7 @@ def triage_classified(requests: DataFrame, groups: DataFrame, cfg: TriageConfig,
 
 def rank_order() -> list:
     """Queue order within a sheet: tier, then longest waiting (nulls last), then input order."""
-    return [F.col("priority").asc_nulls_last(), F.col("days_waiting").desc_nulls_last(), F.col("seq").asc()]
+    return [*rising("priority"), *falling("days_waiting"), F.col("seq")]
 
 
 def rank_sheets(df: DataFrame, name: str = "position") -> DataFrame:

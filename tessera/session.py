@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +34,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Write ``df`` to the shared checkpoint folder and read it back.
 
-    Used where a plan would otherwise be evaluated twice with results that may
-    differ between evaluations (sampled range boundaries, partition-local row
-    counters), so that every consumer sees exactly the same rows.
+    Used for narrow or costly rows that several later steps read. It cuts the
+    lineage, so a lost executor costs a read and not the steps before it.
     """
-    checkpoint_dir(df.sparkSession)
-    # Writing a checkpoint re-runs the plan after the action that computes it;
-    # keeping the rows for that moment makes the write read them once.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    frozen = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return frozen
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

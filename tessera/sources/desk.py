@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import has_visible_char
 from tessera.operators.ordinal import with_ordinal
+from tessera.session import materialize
 from tessera.sources import workbook
 from tessera.sources.tables import read_table
 from tessera.sources.uploads import NULL_TOKENS, decode, detect_encoding
@@ -155,7 +156,7 @@ def ingest_link_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The login links of all uploaded lists, numbered by path and row."""
     parsed = _box(spark, base_dir, "links").mapInPandas(_parse_links, LINK_ROWS)
     links = parsed.filter(F.col("reason").isNull() & has_visible_char(F.col("link"))).drop("reason")
-    return with_ordinal(links, ["path", "row_number"]).select("path", "row_number", "ordinal", "link")
+    return with_ordinal(materialize(links), ["path", "row_number"]).select("path", "row_number", "ordinal", "link")
 
 
 def rejected_link_files(spark: SparkSession, base_dir: str) -> DataFrame:

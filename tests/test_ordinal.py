@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.operators.ordinal import order_rows, top_n_per_group, with_ordinal
+from tessera.operators.ordinal import falling, order_rows, top_n_per_group, with_ordinal
 
 def _frame(spark, n=5000, seed=7):
     rnd = random.Random(seed)
@@ -25,13 +25,13 @@ def _expected(pdf, keep=None):
 
 def test_ordinal_per_group_matches_sort(spark):
     df = _frame(spark)
-    got = with_ordinal(df, [F.col("score").desc_nulls_last(), F.col("seq")], ["grp"], "pos", buckets=7)
+    got = with_ordinal(df, [*falling("score"), F.col("seq")], ["grp"], "pos", buckets=7)
     want = _expected(df.toPandas())
     assert {r.seq: r.pos for r in got.collect()} == want
 
 def test_subset_numbering_reuses_the_order(spark):
     df = _frame(spark)
-    ordered = order_rows(df, [F.col("score").desc_nulls_last(), F.col("seq")], ["grp"], buckets=5)
+    ordered = order_rows(df, [*falling("score"), F.col("seq")], ["grp"], buckets=5)
     got = ordered.number("pos", F.col("seq") % 2 == 0)
     want = _expected(df.toPandas(), keep=lambda p: p.seq % 2 == 0)
     assert {r.seq: r.pos for r in got.collect()} == want
@@ -46,3 +46,17 @@ def test_global_ordinal_and_large_top_n(spark):
         want = sorted(part.seq)[:1200]
         have = top[top.grp.fillna("\0") == g].sort_values("r")
         assert list(have.seq) == want and list(have.r) == list(range(1, len(want) + 1))
+
+def test_nth_row_of_each_group(spark):
+    df = _frame(spark)
+    wanted = [("hot", 900), ("a", 1), ("b", 10**6), (None, 7), ("absent", 1)]
+    table = spark.createDataFrame(wanted, "grp string, place long")
+    ordered = order_rows(df, [*falling("score"), F.col("seq")], ["grp"], buckets=9)
+    got = {r.grp: r.seq for r in ordered.nth(table, "place").collect()}
+    want, groups = _expected(df.toPandas()), {r.seq: r.grp for r in df.collect()}
+    assert got == {groups[seq]: seq for seq, k in want.items() if (groups[seq], k) in wanted}
+
+def test_few_rows_and_none(spark):
+    df = _frame(spark, n=1)
+    assert [r.k for r in with_ordinal(df, ["seq"], (), "k").collect()] == [1]
+    assert with_ordinal(df.limit(0), ["seq"], ["grp"], "k").collect() == []
