@@ -15,7 +15,7 @@ Sort keys are names or columns, all ascending with nulls first; ``rising`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,6 +114,36 @@ class OrderedRows:
         counts = self._counts(rows).drop("_ord_n")
         return self._numbered(rows, counts, name).select(*self.columns, name)
 
+    def previous(self, column: str, name: str) -> OrderedRows:
+        """Add ``name``: the value of ``column`` in the row before, null in the first row of a group."""
+        groups = [*self.partition_by, _RANGE]
+        before = F.lag(column).over(Window.partitionBy(*groups).orderBy(*self.keys))
+        rows = self.rows.withColumn(name, before)
+        if self.ranged:
+            # The first row of a range follows the last one of the range before.
+            last = self.rows.groupBy(*groups).agg(
+                F.max_by(column, F.struct(*[k.alias(f"k{i}") for i, k in enumerate(self.keys)])).alias("_ord_last"),
+                F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(self.keys)])).alias("_ord_first"),
+            )
+            earlier = F.lag("_ord_last").over(Window.partitionBy(*self.partition_by).orderBy(_RANGE))
+            rows = _joined(rows, materialize(last).withColumn("_ord_last", earlier), groups)
+            first = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(self.keys)]) == F.col("_ord_first")
+            rows = rows.withColumn(name, F.when(first, F.col("_ord_last")).otherwise(F.col(name))).drop("_ord_last", "_ord_first")
+        return replace(self, rows=rows, columns=(*self.columns, name))
+
+    def running_count(self, flag: Column, name: str) -> DataFrame:
+        """The rows with ``name``: how many rows of their group satisfy ``flag``, up to and with this one."""
+        groups = [*self.partition_by, _RANGE]
+        rows = self.rows.withColumn("_ord_flag", F.coalesce(flag, F.lit(False)).cast("long"))
+        inside = Window.partitionBy(*groups).orderBy(*self.keys).rowsBetween(Window.unboundedPreceding, 0)
+        counted = rows.withColumn(name, F.sum("_ord_flag").over(inside))
+        if self.ranged:
+            earlier = Window.partitionBy(*self.partition_by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+            sums = materialize(rows.groupBy(*groups).agg(F.sum("_ord_flag").alias("_ord_n")))
+            sums = sums.select(*groups, F.coalesce(F.sum("_ord_n").over(earlier), F.lit(0)).alias(_BEFORE))
+            counted = _joined(counted, sums, groups).withColumn(name, F.col(name) + F.col(_BEFORE))
+        return counted.select(*self.columns, name)
+
     def nth(self, wanted: DataFrame, n: str) -> DataFrame:
         """For each group that ``wanted`` names, its row at place ``n``, a column of ``wanted``, if it has so many.
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tessera.sources import workbook
 from tessera.sources.tables import read_table
 from tessera.sources.uploads import NULL_TOKENS, decode, detect_encoding
 
+# Executors need no installed copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Column headers of a ranked queue and the queue columns they fill.
 QUEUE_HEADERS = {
     "Priority number": "priority",

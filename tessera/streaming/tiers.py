@@ -10,32 +10,23 @@ resume without recounting any batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import ALL_TIERS, DEFAULT_TIER
 from tessera.operators.classify import capped_admissions, classify
 from tessera.plans.triage import TriageConfig, scoped_requests, tier_domain, tier_stats
+from tessera.session import materialize
 from tessera.sources.tables import read_table
-from tessera.streaming.common import job_paths, run_available, table_stream
+from tessera.streaming.common import earlier_batches, job_paths, run_available, table_stream
 
 STAT_COLUMNS = ("males", "females", "total")
 
 
 def _previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        state = spark.read.parquet(state_path)
-    except AnalysisException as error:
-        # Only a state that was never written counts as none; a fault must not reset the counts.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    earlier = state.filter(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+    earlier = earlier_batches(spark, state_path, batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0] if earlier else None
+    return None if last is None else earlier.filter(F.col("batch_id") == last).drop("batch_id")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, groups: DataFrame, state_path: str,
@@ -51,7 +42,8 @@ def apply_batch(batch: DataFrame, batch_id: int, groups: DataFrame, state_path:
             prior_stats[r.priority] = (r.males, r.females, r.total)
             if r.used is not None:
                 seeds[r.priority] = r.used
-    scoped = scoped_requests(batch, groups, cfg).filter(F.col("sheet") == "Combined")
+    # Written once: the caps and the counts both read these rows, and the batch is read from its source only here.
+    scoped = materialize(scoped_requests(batch, groups, cfg).filter(F.col("sheet") == "Combined"))
     classified = classify(scoped, rules, DEFAULT_TIER, "seq", ["sheet"], seeds)
     stats = {r.priority: (r.males, r.females, r.total) for r in tier_stats(classified).collect()}
     admitted = {r.tier: r.admitted for r in capped_admissions(scoped, rules, "seq", ["sheet"], seeds).collect()}

@@ -24,7 +24,8 @@ def test_report_round_trip_keeps_order(spark, sf001):
     )
     one = spark.read.parquet(os.path.join(path, "sheet=Combined")).collect()
     assert [r.position for r in one] == list(range(1, len(one) + 1))
-    assert sorted(back.select(*sheets.columns).collect()) == sorted(sheets.collect())
+    # As text, since missing day counts are NaN, which equals nothing.
+    assert sorted(map(str, back.select(*sheets.columns).collect())) == sorted(map(str, sheets.collect()))
 
 
 def test_merged_sheets_and_snapshots_round_trip(spark, odd):

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.status import docs_class
 from tessera.plans import status, tasks, triage
 from tessera.streaming.common import stream_source
 from tessera.streaming.intake import run_intake
@@ -85,20 +87,23 @@ def test_snapshot_stream_appends_each_row_once(spark, sf01):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_intake_stream_equals_batch_count(spark, sf01):
-    # Rows arrive in export-time order here, so none is later than the 31-day allowance.
+@pytest.mark.parametrize("parts", [1, 4, 10])
+def test_intake_stream_counts_late_rows(spark, sf01, parts):
+    """In input order some repeated rows come more than 31 days late; all are counted, also over a restart."""
     work = tempfile.mkdtemp(prefix="intake-stream-")
-    staged = _split(spark, f"{sf01}/permit_requests.parquet", ["exported_at", "seq"], 3, work)
+    staged = _split(spark, f"{sf01}/permit_requests.parquet", ["seq"], parts, work)
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    _feed(staged, inbox)
+    half = -(-parts // 2)
+    _feed(staged[:half], inbox)
+    run_intake(stream_source(spark, inbox, 1), table, ckpt)
+    _feed(staged[half:], inbox)
     got = run_intake(stream_source(spark, inbox, 1), table, ckpt)
-    from tessera.functions.status import docs_class
-
-    req = spark.read.parquet(f"{sf01}/permit_requests.parquet")
-    want = req.groupBy(
-        F.to_date("exported_at").alias("day"),
-        F.coalesce(docs_class(F.col("docs_status")), F.lit("Other")).alias("docs_class"),
+    requests = spark.read.parquet(f"{sf01}/permit_requests.parquet")
+    want = requests.groupBy(
+        F.to_date("exported_at").alias("day"), F.coalesce(docs_class(F.col("docs_status")), F.lit("Other")).alias("docs_class")
     ).agg(F.count(F.lit(1)).alias("rows"))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.drop("late_rows").collect()) == sorted(want.collect())
+    late = got.agg(F.sum("late_rows")).first()[0]
+    assert late > 0 if parts > 1 else late == 0
