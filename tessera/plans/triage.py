@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from tessera.functions.rules import (
     ALL_TIERS,
     DEFAULT_TIER,
-    label_column,
-    priority_labels,
     priority_rules,
 )
 from tessera.functions.status import docs_class, legacy_docs_class, sheet_of
+from tessera.functions.text import has_visible_char
 from tessera.operators.classify import capped_admissions, classify
 from tessera.operators.ordinal import falling, rising, with_ordinal
 from tessera.operators.stats import count_table
+from tessera.session import maybe_broadcast
 from tessera.sources.tables import DOUBLE_COLUMNS, nan_to_null, read_table, table_path
 
 QUEUE_SHEETS = ("Accepted", "Rejected", "Combined")
@@ -240,12 +240,25 @@ def combined_tier_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return tier_stats(classified, zero_fill=True)
 
 
+def tier_labels(queue: DataFrame, numbers: dict[int, float]) -> DataFrame:
+    """priority and priority_name: the label that ``queue`` uses most for each tier.
+
+    ``numbers`` gives the number of days that a tier's label names, which replaces the one in the queue.
+    """
+    named = queue.filter(F.col("priority").isNotNull() & has_visible_char(F.col("priority_name")))
+    uses = named.groupBy("priority", "priority_name").agg(F.count(F.lit(1)).alias("n"))
+    most = uses.groupBy("priority").agg(F.min(F.struct(-F.col("n"), "priority_name")).alias("most"))
+    label = F.col("most.priority_name")
+    for tier, days in numbers.items():
+        label = F.when(F.col("priority") == tier, F.regexp_replace("most.priority_name", r"\d+(\.\d+)?", f"{days:g}")).otherwise(label)
+    return most.select("priority", label.alias("priority_name"))
+
+
 def label_priority(spark: SparkSession, base_dir: str, urgency_days: float = 5, last_day: float = 5) -> DataFrame:
-    """The Combined queue with each tier's display label attached."""
+    """The Combined queue with each tier's display label, as the queue in use words it."""
     cfg = TriageConfig(urgency_days=urgency_days, last_day=last_day)
-    queue = triage_queue(*load_inputs(spark, base_dir), cfg)
-    labels = priority_labels(urgency_days, last_day)
-    return queue.filter(F.col("sheet") == "Combined").select(
-        "position", "seq", "priority", label_column(F.col("priority"), labels).alias("priority_name"),
-        "request_id", "name", "nationality", "type", "gender", "days_waiting",
+    queue = triage_queue(*load_inputs(spark, base_dir), cfg).filter(F.col("sheet") == "Combined")
+    labels = tier_labels(read_table(spark, base_dir, "work_queue"), {4: urgency_days, 13: urgency_days, 5: last_day})
+    return queue.join(maybe_broadcast(labels), "priority", "left").select(
+        "position", "seq", "priority", "priority_name", "request_id", "name", "nationality", "type", "gender", "days_waiting",
     )

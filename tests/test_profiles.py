@@ -30,12 +30,16 @@ def test_quantiles_within_rank_bound(spark, sf01):
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_labels_follow_parameters(spark, sf001):
-    got = triage.label_priority(spark, sf001, urgency_days=7, last_day=3).select("priority", "priority_name")
-    names = dict(got.distinct().collect())
-    assert "over 7 days" in names[4]
-    assert "under 3 days" in names[5]
-    assert all(v is not None for v in names.values())
+def test_labels_are_those_in_use_with_the_given_days(spark, sf01):
+    names = {}
+    for days in (5, 7.5):
+        got = triage.label_priority(spark, sf01, urgency_days=days, last_day=3)
+        names[days] = dict(got.select("priority", "priority_name").distinct().collect())
+    used = pd.read_parquet(f"{sf01}/work_queue.parquet").dropna(subset=["priority", "priority_name"])
+    most = {int(k): v.mode()[0] for k, v in used.groupby("priority").priority_name}
+    others = set(names[5]) - {4, 5, 13}
+    assert len(others) > 15 and all(names[5][t] == names[7.5][t] == most[t] for t in others)
+    assert [names[7.5][t] for t in (4, 5, 13)] == [most[4].replace("5", "7.5"), most[5].replace("5", "3"), most[13].replace("5", "7.5")]
 
 
 def test_replacement_load_adds_up(spark, sf01):
