@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import Spans, blocks, utf8
@@ -220,20 +220,24 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return rows.mapInArrow(_cut, f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def kept_text() -> Column:
+    """The bytes that are left as text, without parts of characters at the edges of what was cut."""
+    left = F.try_validate_utf8(F.col("kept").cast("string"))
+    return F.when(left.isNotNull(), left).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+
+
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``; all rows and other columns stay.
 
     A character of which a passage's edge takes a part goes as a whole.
     """
-    left = F.try_validate_utf8(F.col("kept").cast("string"))
-    mended = F.when(left.isNotNull(), left).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     cut = cut_repeated_passages(docs, doc_id, text, length)
-    return cut.select(*[(mended if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return cut.select(*[(kept_text() if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def deduplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that stand elsewhere too."""
     docs = documents(spark, sf_dir).select("doc_id", "text")
     return cut_repeated_passages(docs).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), kept_text().alias("text")
     )
