@@ -9,12 +9,13 @@ its days again. ``current`` combines the days into one row per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
+from tessera.functions.tasks import flag, parse_body
 from tessera.session import scratch_path
-from tessera.sources.tables import table_path
+from tessera.sources.tables import read_table, table_path
 from tessera.sources.uploads import REQUEST_FIELDS
 
 COPIED = ("seq", *(c for c in REQUEST_FIELDS if c != "request_id"))
@@ -62,3 +63,39 @@ def request_master(spark: SparkSession, base_dir: str, path: str | None = None)
     path = path or scratch_path(spark, "request-master")
     merge_exports(spark.read.parquet(table_path(base_dir, "permit_requests")), path)
     return current(spark, path)
+
+
+def task_flags(tasks: DataFrame) -> DataFrame:
+    """The MB flags that the latest stored task gives each request, and when that task was fetched.
+
+    Of tasks fetched at once, the largest id counts, and of several elements in a
+    task the last. A number that isn't empty is a Yes.
+    """
+    each = tasks.select("task_id", "fetched_at", F.posexplode(parse_body(F.col("body"))["requests"]).alias("place", "r"))
+    flags = F.struct("fetched_at", flag(F.col("r.mb")).alias("task_mb"), flag(F.col("r.contractMb")).alias("task_contract_mb"))
+    latest = F.max_by(flags, F.struct("fetched_at", "task_id", "place"))
+    return each.filter(F.col("r.id").isNotNull()).groupBy(F.col("r.id").alias("request_id")).agg(latest.alias("f")).select("request_id", "f.*")
+
+
+def flag_conflicts(master: DataFrame, tasks: DataFrame, queue: DataFrame) -> DataFrame:
+    """Requests whose MB flags in the ``master`` and in the stored ``tasks`` differ, and whether the ``queue`` holds them."""
+
+    def exported(column: str) -> Column:
+        return F.when(F.col(column) == "Yes", "Yes").otherwise("No")
+
+    both = master.select(
+        "request_id", exported("has_mb").alias("export_mb"), exported("has_contract_mb").alias("export_contract_mb"),
+        F.col("last_exported_at").alias("exported_at"),
+    ).join(task_flags(tasks), "request_id")
+    differ = both.filter((F.col("export_mb") != F.col("task_mb")) | (F.col("export_contract_mb") != F.col("task_contract_mb")))
+    queued = queue.select("request_id", F.lit(True).alias("queued")).distinct()
+    return differ.join(queued, "request_id", "left").select(
+        "request_id", "export_mb", "task_mb", "export_contract_mb", "task_contract_mb", "exported_at", "fetched_at",
+        F.coalesce("queued", F.lit(False)).alias("queued"),
+    )
+
+
+def mb_flag_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that a merge would skip or promote by MB flags that the stored tasks contradict."""
+    tasks, queue = (read_table(spark, base_dir, t) for t in ("task_documents", "work_queue"))
+    return flag_conflicts(request_master(spark, base_dir), tasks, queue)
