@@ -42,10 +42,9 @@ def folded(c: Column) -> Column:
 def mended(column: str) -> Column:
     """The text that the triage expects in place of ``column``'s, or the folded text if it expects none like it."""
     text = folded(F.col(column))
-    expr = F
-    for expected in EXPECTED[column]:
-        expr = expr.when(text == folded(F.lit(expected)), F.lit(expected))
-    return expr.otherwise(text)
+    by_folded = {t.strip().lower(): t for t in EXPECTED[column]}
+    known = F.create_map(*[F.lit(t) for pair in by_folded.items() for t in pair])
+    return F.coalesce(F.try_element_at(known, text), text)
 
 
 def mended_requests(requests: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
