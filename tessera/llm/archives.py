@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,12 +23,15 @@ from pyspark.sql import functions as F
 
 from tessera.llm.buffers import blocks
 from tessera.llm.tables import stored
+from tessera.session import scratch_path
 
 # Fields of a record's header line by the version that the archive declares.
 ARC_FIELDS = {
     b"1": ("url", "ip", "date", "mime", "length"),
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
+# A header line from its left end: URLs may hold spaces, so the address and the date after them are looked for.
+LINE_START = re.compile(rb"(?P<url>.*?) (?P<ip>[\da-fA-F.:]+|-) (?P<date>\d{4,14}) (?P<rest>.*)", re.DOTALL)
 # A WARC record ends with two line ends.
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 2000
@@ -44,37 +49,77 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[:end], block[end:]) if end >= 4 else (b"", block)
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def header_fields(line: bytes, names: tuple[str, ...]) -> dict[str, str] | None:
+    """The fields of a header line, or None if it has no date. URLs and MIME types may hold spaces."""
+    start = LINE_START.fullmatch(line)
+    # The type comes after the date, and all that follows it is counted from the right.
+    last = names[names.index("mime") + 1 :]
+    values = start["rest"].rsplit(b" ", len(last)) if start else []
+    if len(values) != len(last) + 1:
+        return None
+    found = zip(names, (start["url"], start["ip"], start["date"], *values))
+    return {name: value.decode("utf-8", "replace") for name, value in found}
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str] | str, bytes]]:
     """Offset, header fields and block of each record after the version block; gzipped archives are unpacked.
 
-    Lengths are taken as declared. A record that the file ends in is left out,
-    as is what follows a header line that doesn't fit the version.
+    Lengths are taken as declared, so a record whose other fields can't be read
+    doesn't hide those after it. What can't be read has the reason in place of fields.
     """
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at, fields = 0, None
+        try:
+            content = gzip.decompress(content)
+        except (OSError, EOFError, zlib.error):
+            yield 0, "damaged compression", b""
+            return
+    at, names = 0, None
     while at < len(content):
-        end = content.find(b"\n", at)
-        values = content[at:end].split(b" ") if end >= 0 else []
-        if not values or not values[-1].isdigit() or fields and len(values) != len(fields):
+        line, _, _ = content[at : content.find(b"\n", at) + 1].partition(b"\n")
+        size = line.rstrip(b"\r").rsplit(b" ", 1)[-1]
+        start = at + len(line) + 1
+        if not size.isdigit():
+            yield at, "no length", b""
             return
-        start, stop = end + 1, end + 1 + int(values[-1])
+        stop = start + int(size)
         if stop > len(content):
+            yield at, "cut off", b""
             return
-        if fields is None:
-            fields = ARC_FIELDS.get(content[start:stop].split(b" ", 1)[0])
-            if fields is None:
+        block = content[start:stop]
+        if names is None:
+            names = ARC_FIELDS.get(block.split(b" ", 1)[0])
+            if names is None:
+                yield at, "unknown version", b""
                 return
         else:
-            yield at, {k: v.decode("utf-8", "replace") for k, v in zip(fields, values)}, content[start:stop]
+            yield at, header_fields(line.rstrip(b"\r"), names) or "unknown header", block
         at = stop + (content[stop : stop + 1] == b"\n")
 
 
+def _problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, "content"):
+        for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content"))):
+            found = [(path, at, fields) for at, fields, _ in arc_records(content or b"") if isinstance(fields, str)]
+            if found:
+                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int64(), pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["path", "offset", "reason"])
+
+
+def unreadable_records(archives: DataFrame) -> DataFrame:
+    """What ``warc_records`` leaves out of ``archives`` (path, content): path, offset (unpacked) and reason.
+
+    After an "unknown header" the archive is read on; any other reason ends it.
+    """
+    return archives.select("path", "content").mapInArrow(_problems, "path string, offset long, reason string")
+
+
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "content"):
         rows = []
         for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content"))):
             for offset, fields, block in arc_records(content or b""):
+                if isinstance(fields, str):
+                    continue
                 head, payload = split_http(block)
                 d = fields["date"].ljust(14, "0")
                 date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
@@ -90,8 +135,8 @@ def warc_records(archives: DataFrame) -> DataFrame:
     """For ``archives`` (path, content), one WARC record per ARC record as column ``record``, without its end.
 
     Captures with equal payloads refer to the earliest of them (by date, then
-    identifier). Paths must be distinct. Empty, null or unreadable archives give
-    no records.
+    identifier). Paths must be distinct. Empty and null archives give no records;
+    ``unreadable_records`` lists what is left out of the others.
     """
     captures = archives.select("path", "content").mapInArrow(_captures, CAPTURE)
     keys = captures.select("digest", "date", "record_id", "url")
@@ -159,3 +204,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(
         _read, "record_id string, record_type string, url string, refers_to string, digest string, head binary, payload binary"
     )
+
+
+def convert(archives: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``archives`` as WARC files to the new folder ``path`` (a fresh one without it) and describe what they hold.
+
+    One row per record as read back: record_id, record_type, url, head, digest,
+    the payload's bytes, and for a revisit the response it refers to, with that
+    one's head and payload size.
+    """
+    spark = archives.sparkSession
+    path = path or scratch_path(spark, "warc")
+    write_warc(warc_records(archives), path)
+    records = read_warc(spark, path).withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    referred = records.where("refers_to is not null").select("refers_to").distinct()
+    first = records.select(
+        F.col("record_id").alias("refers_to"), F.col("head").alias("response_head"), F.col("payload_bytes").alias("response_bytes")
+    )
+    responses = stored(first.join(referred, "refers_to"), "responses")
+    return records.join(responses, "refers_to", "left").withColumn("payload_bytes", F.coalesce("response_bytes", "payload_bytes")).drop("response_bytes")

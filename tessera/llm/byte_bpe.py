@@ -29,6 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The first character of a border that no match crosses.
 BORDER = re.compile(r"[\w.,;:!?](?=[ \n])")
 LEAF_CHARS = 4096
+# White space this long is cut out beforehand, as no border can lie in it. The pattern takes it as one match,
+# but for its last character if more text follows.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
 
 
 class Coder:
@@ -37,16 +40,27 @@ class Coder:
     def __init__(self, path: str, leaf: int = LEAF_CHARS):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.encode_part = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode_part, self.encode_match = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (PATTERN, r"[\s\S]+")
+        )
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.leaf = leaf
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self.encode_tree(text[at : space.start()]) + self.encode_match(text[space.start() : end])
+            at = end
+        return ids + self.encode_tree(text[at:])
+
+    def encode_tree(self, text: str) -> list[int]:
         if len(text) <= self.leaf:
             return self.encode_part(text)
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
-        return self.join(left, self.encode(left), right, self.encode(right))
+        return self.join(left, self.encode_tree(left), right, self.encode_tree(right))
 
     def join(self, left: str, left_ids: list[int], right: str, right_ids: list[int]) -> list[int]:
         """The ids of two neighbouring texts together."""

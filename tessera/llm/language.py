@@ -8,7 +8,6 @@ Forward-backward gives each word's probabilities, and their mean the text's.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from tessera.llm.buffers import LOWER, Spans, blocks, utf8, words
 from tessera.llm.tables import documents, unit_share
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 TABLE_BITS = 16
 # The model is fitted on excerpts of about so many texts for each language, of so many characters each.
 SAMPLE_TEXTS = 400
@@ -167,7 +165,7 @@ def judge(batch: pa.RecordBatch, text: str, model: LanguageModel | None) -> tupl
         each = model.word_probabilities(data, starts, ends, begins)
         sums = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, 0)])
         for k, (a, b, body) in enumerate(zip(first[:-1], first[1:], batch.column(text).to_pylist())):
-            if body and LETTER.search(body):
+            if body and any(map(str.isalpha, body)):
                 shares = (sums[b] - sums[a]) / (b - a)
                 best = int(shares.argmax())
                 langs[k], scores[k] = model.labels[best], min(1.0, max(0.0, shares[best]))

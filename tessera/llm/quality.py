@@ -64,6 +64,14 @@ def repeated_words(starts: np.ndarray, ends: np.ndarray, first: np.ndarray, span
     return np.diff(np.cumsum(marked)[first])
 
 
+def clean(text: str) -> tuple[str, int, int]:
+    """``text`` without the lines that break a rule, the number of such lines, and of their characters."""
+    lines = text.split("\n")
+    failed = [bool(line.strip(BLANKS) and failed_rule(line)) for line in lines]
+    left = "\n".join(line for line, bad in zip(lines, failed) if not bad)
+    return left, sum(failed), sum(len(line) for line, bad in zip(lines, failed) if bad)
+
+
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
         data, offsets = utf8(batch.column("text"))
@@ -75,16 +83,12 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = repeated_words(starts, ends, first, Spans(data))
         rows = []
         for text in batch.column("text").to_pylist():
-            seen, again, lost, failed = set(), 0, 0, 0
-            for line in (text or "").split("\n"):
-                if line.strip(BLANKS):
-                    again += line in seen
-                    seen.add(line)
-                    if failed_rule(line):
-                        lost += len(line)
-                        failed += 1
-            rows.append((len(SYMBOLS.findall(text or "")), again, failed, lost / max(1, len(text or ""))))
-        symbols, again, failed, lost = (np.array(c) for c in zip(*rows))
+            text = text or ""
+            full = [line for line in text.split("\n") if line.strip(BLANKS)]
+            left, failed, lost = clean(text)
+            rows.append((len(SYMBOLS.findall(text)), len(full) - len(set(full)), failed, lost / max(1, len(text)), left))
+        *counts, texts = zip(*rows)
+        symbols, again, failed, lost = map(np.array, counts)
         base_failed = (n_words < 50) | (100 * repeats > 50 * n_words)
         columns = {
             "doc_id": batch.column("doc_id"),
@@ -97,26 +101,28 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "lost_share": lost,
             "base_failed": base_failed,
             "kept": ~base_failed & (lost <= MOST_LOST),
+            "cleaned": pa.array(texts, pa.string()),
         }
         yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs`` with counts over its whole text and the verdict ``kept``.
+    """One row per row of ``docs``: counts over its whole text, the verdict ``kept``, and the ``cleaned`` text.
 
     ``base_failed`` documents have fewer than 50 words, or more than half of
     their words in runs of three that recur in the text. Of the others, those
-    go whose failed lines hold more than 30 % of the characters. A null text
+    go whose failed lines hold more than 30 % of the characters. ``cleaned`` is
+    the text without its failed lines, of rejected documents as well. A null text
     has no words and fails; rows with equal ids are judged one by one.
     """
     rows = docs.selectExpr(f"cast(`{doc_id}` as long) doc_id", f"`{text}` text")
     return rows.mapInArrow(
         _judge,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "n_failed_lines long, lost_share double, base_failed boolean, kept boolean",
+        "n_failed_lines long, lost_share double, base_failed boolean, kept boolean, cleaned string",
     )
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality verdict on every document, with the counts behind it."""
-    return judge_documents(documents(spark, sf_dir))
+    return judge_documents(documents(spark, sf_dir)).drop("cleaned")

@@ -183,6 +183,24 @@ def test_quality_counts_and_verdicts(spark):
     assert (got[6].n_words, got[6].word_chars, got[6].n_symbols, got[6].n_dup_lines) == (4, 8, 2, 1)
     assert (got[4].n_repeat_words, got[6].n_repeat_words, got[3].n_words) == (80, 0, 0)
     assert got[5].n_failed_lines == 1
+    assert [got[i].cleaned for i in (1, 2, 3, 5, 6)] == [clean, "", "", clean, rows[5][1]]
+
+
+def test_numbers_and_fractions_are_no_letters(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["½", "² ①", "3 _", "a½", "né"])], "doc_id long, text string")
+    training = spark.createDataFrame([(k, prose(k, 60), "en") for k in range(9)], "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit_documents(training)).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True, True, True, False, False]
+
+
+@pytest.mark.parametrize("text", ["a{} b", "{}", "a.{}", "{}\n.b", "x {}y{}z "])
+def test_long_white_space(reference_encoding, text):
+    coder = byte_bpe.Coder(RANKS)
+    for space in (" " * 5000, "\n" * 4096, " \t\n\u3000" * 2000, " " * 4095 + "\x1c"):
+        filled = text.replace("{}", space)
+        assert coder.encode(filled) == reference_encoding.encode_ordinary(filled)
+    much = text.replace("{}", " " * 1_500_000)
+    assert coder.decode(coder.encode(much)) == much.encode()
 
 
 def arc(version: bytes, records: list) -> bytes:
@@ -212,6 +230,21 @@ def test_archives_to_warc_and_back(spark, tmp_path):
     assert {r.digest for r in ids.values() if r.url == "http://d/"} == {base64.b32encode(hashlib.sha1(b"").digest()).decode()}
 
 
+def test_odd_header_lines_lose_no_record(spark):
+    """Archives made up for the test: spaces in URLs and types, a line without a date, an end cut off."""
+    one = arc(b"1", [(b"http://a/b c", b"20010203040506", b"1"), (b"http://d/ 12", b"2001", b"2")])
+    one += b"http://no-date text/html 3\nabc\nhttp://e/ 192.0.2.1 20010101 text/html; charset=utf-8 1\n3\nhttp://f/ 192.0.2.1 2001 text/html 99\n4"
+    two = arc(b"2", [(b"http://g/h i", b"2001", b"5")]) + b"http://j/ - 2001 text/html; a=b 200 - - 12345678 my.arc 1\n6\nno end"
+    rows = [("1", one), ("2", two), ("3", gzip.compress(one)[:-20]), ("4", b"x 1\n9"), ("5", None)]
+    table = spark.createDataFrame(rows, "path string, content binary")
+    got = archives.convert(table).collect()
+    assert sorted(r.url for r in got) == ["http://a/b c", "http://d/ 12", "http://e/", "http://g/h i", "http://j/"]
+    problems = sorted((r.path, r.reason) for r in archives.unreadable_records(table).collect())
+    assert problems == [
+        ("1", "cut off"), ("1", "unknown header"), ("2", "no length"), ("3", "damaged compression"), ("4", "unknown version")
+    ]
+
+
 def test_empty_tables(nothing):
     results = [
         byte_bpe.encode_texts(nothing, RANKS), packing.pack_documents(nothing, WORDS), quality.judge_documents(nothing),
