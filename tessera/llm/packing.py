@@ -5,6 +5,8 @@ is packed with what a BM25 index finds for it: the index is split into shards of
 bounded size, a seed takes its best unused neighbours until the window is full,
 and the neighbour that no longer fits is cut, its rest staying available. The
 terms are token ids, weighted by how many documents of the whole corpus have them.
+Pieces are dealt to shards in the order of their rarest terms, so that texts with
+much in common meet in a shard however many there are.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +30,8 @@ END_ID = 1
 # Documents in a shard of the index; a shard takes a few times their ids in memory.
 SHARD = 4096
 QUERY_TERMS = 16
+# A piece is dealt by so many of its rarest terms.
+RARE_TERMS = 3
 # Neighbours looked at for one that fits before the best is cut.
 NEIGHBOURS = 32
 K1, B = 1.2, 0.75
@@ -34,6 +39,7 @@ CACHED_WORDS = 1 << 20
 # Byte-level vocabularies write a byte without a visible Latin-1 character as one from 256 on, in order.
 BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PLACED = PIECE + ", sequence_id long, offset long"
 
 
 class WordIds(dict):
@@ -85,21 +91,29 @@ def word_coder(path: str) -> WordCoder:
     return WordCoder(path)
 
 
+def rare_terms(ids: np.ndarray) -> bytes:
+    """The rarest terms of a piece as bytes that sort like numbers: a BPE vocabulary numbers its tokens by falling frequency."""
+    return np.unique(ids)[: -RARE_TERMS - 1 : -1].astype(">u4").tobytes()
+
+
 def _pieces(path: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(path)
         for batch in blocks(batches, "text"):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(batch.column("text").to_pylist())):
-                rows += [(doc_id, at, len(ids[at : at + window]), len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window)]
-            yield _batch(rows)
+                for at in range(0, len(ids), window):
+                    own = ids[at : at + window]
+                    rows.append((doc_id, at, len(own), len(ids), own.tobytes(), rare_terms(own)))
+            yield _batch(rows, "rare")
 
     return run
 
 
-def _batch(rows: list[tuple], kind=pa.RecordBatch):
-    names = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"][: len(rows[0])]
-    return kind.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for c, n in zip(zip(*rows), names)], names=names)
+def _batch(rows: list[tuple], *more: str) -> pa.RecordBatch:
+    names = ["doc_id", "start", "length", "doc_tokens", "ids", *more]
+    kinds = [pa.binary() if n in ("ids", "rare") else pa.int64() for n in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +200,17 @@ def halved(row: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int
 
 
 def _pack(rarity: np.ndarray, mean_length: float, window: int):
-    def run(key, table):
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    """Packs the pieces of a partition, which is a shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not sum(map(len, batches)):
+            return
+        table = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("start", "ascending")])
         rows = table.select(["doc_id", "start", "doc_tokens"]).to_pylist()
         texts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("ids")]
         lengths = np.array([len(ids) for ids in texts])
-        out, number = [], key[0].as_py() << 32
+        out, number = [], TaskContext.get().partitionId() << 32
         for full in fill_windows(lengths, Shard(texts, rarity, mean_length), window):
             for part in [full] if sum(n for *_, n in full) == window else halved(full):
                 offset = 0
@@ -200,7 +219,7 @@ def _pack(rarity: np.ndarray, mean_length: float, window: int):
                     out.append((row["doc_id"], row["start"] + at, n, row["doc_tokens"], texts[piece][at : at + n].tobytes(), 2 * number, offset))
                     offset += n
                 number += 1
-        return _batch(out, pa.Table)
+        yield _batch(out, "sequence_id", "offset")
 
     return run
 
@@ -215,8 +234,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     padding. Rows with equal or null ids are packed one by one.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    pieces = stored(texts.mapInArrow(_pieces(tokenizer, window), PIECE), "token-pieces")
-    full = pieces.where(F.col("length") == window)
+    pieces = stored(texts.mapInArrow(_pieces(tokenizer, window), PIECE + ", rare binary"), "token-pieces")
+    full = pieces.where(F.col("length") == window).drop("rare")
     rests = pieces.where(F.col("length") < window)
     # At most one row for each id of the tokenizer reaches the driver.
     terms = rests.select("ids").mapInArrow(_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
@@ -225,8 +244,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     for r in terms:
         rarity[r.term] = np.log1p((count - r.n + 0.5) / (r.n + 0.5))
     shards = max(1, -(-count // SHARD))
-    shard = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(shards))
-    packed = rests.groupBy(shard.alias("shard")).applyInArrow(_pack(rarity, mean_length, window), PIECE + ", sequence_id long, offset long")
+    # Equal terms are split by id, so that no group of copies overfills a shard.
+    dealt = rests.repartitionByRange(shards, "rare", F.xxhash64("doc_id", "start", "ids")).drop("rare")
+    packed = dealt.mapInArrow(_pack(rarity, mean_length, window), PLACED)
     own = full.withColumn("sequence_id", 2 * F.monotonically_increasing_id() + 1).withColumn("offset", F.lit(0).cast("long"))
     return packed.union(own)
 

@@ -67,6 +67,26 @@ def test_packing_holds_every_id_once_without_padding(corpus, texts, window):
         assert total <= window and total & (total - 1) == 0
 
 
+def test_neighbours_meet_among_many_pieces(spark):
+    """Each of 40 texts made up for the test has a partner that shares most of its words, among 50,000 others."""
+    pick = random.Random(5)
+    known = Tokenizer.from_file(WORDS).get_vocab()
+    vocabulary = sorted(w for w in known if w.isascii() and w.isalpha() and len(w) > 3)
+
+    def text(n):
+        return [vocabulary[int(len(vocabulary) * pick.random() ** 3)] for _ in range(n)]
+
+    planted = [text(24) for _ in range(40)]
+    rows = [(2 * k + side, " ".join(words[3 * side :] + text(3))) for k, words in enumerate(planted) for side in (0, 1)]
+    rows += [(k, " ".join(text(8))) for k in range(100, 50_100)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), WORDS, window=128)
+    where = defaultdict(set)
+    for r in packed.where("doc_id < 80").collect():
+        where[r.doc_id].add(r.sequence_id)
+    together = sum(bool(where[2 * k] & where[2 * k + 1]) for k in range(40))
+    assert together >= 20
+
+
 def test_words_coded_one_by_one_give_the_ids_of_the_whole_text():
     coder, tokenizer = packing.WordCoder(WORDS), Tokenizer.from_file(WORDS)
     letters = " ".join(f"{chr(i)}x {chr(i)}{chr(i)}." for i in range(33, 700))
