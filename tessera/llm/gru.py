@@ -14,6 +14,9 @@ import numpy as np
 HIDDEN = 16
 # Steps of one window; the state is carried on, gradients are not.
 WINDOW = 32
+# Rows scored at once: they stay in a core's cache, and the products are small enough for BLAS to keep to one
+# thread. Each core has a task already, so more threads would only wait for each other.
+BLOCK = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -24,14 +27,33 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-probability of the chosen column of each row, and the row's sum of what then stands in ``x``."""
-    # Far beyond any score that a model trained here gives, and still finite.
-    np.minimum(x, 80, out=x)
-    found = x[np.arange(len(x)), chosen]
-    np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], x.dtype)
-    return found - np.log(total), total
+def _gates(weights: np.ndarray) -> list[np.ndarray]:
+    """The parts of the reset gate, the keep gate and the new value, each in one piece of memory."""
+    return [np.ascontiguousarray(weights[:, k : k + HIDDEN]) for k in range(0, 3 * HIDDEN, HIDDEN)]
+
+
+def _choose(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, grads: tuple | None) -> tuple:
+    """The log-probability of the chosen column of each row under a softmax.
+
+    With ``grads`` (of weights and bias), adds to them and returns the gradients of the states too.
+    """
+    scores, every = states @ weights, np.arange(len(states))
+    scores += bias
+    # States lie within -1 and 1. The limit is far beyond any score that a model trained here gives, and still finite.
+    if (np.abs(weights).sum(0) + bias).max() > 80:
+        np.minimum(scores, 80, out=scores)
+    found = scores[every, chosen]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    found -= np.log(total)
+    if grads is None:
+        return found, None
+    # Dividing by the totals is left to the narrower factor of each product.
+    scores[every, chosen] -= total
+    share = -1 / total
+    grads[0][...] += (states * share[:, None]).T @ scores
+    grads[1][...] += share @ scores
+    return found, (scores @ weights.T) * share[:, None]
 
 
 class Model:
@@ -42,6 +64,8 @@ class Model:
         random = np.random.default_rng(seed)
         self.classes, self.size = word_shares.shape
         tokens = self.classes * self.size + len(class_shares) - self.classes
+        # Short numbers are sorted by radix.
+        self.short = np.min_scalar_type(tokens)
         self.weights = {
             "input": random.normal(0, 0.1, (tokens, 3 * HIDDEN)).astype(np.float32),
             "state": random.normal(0, 0.1, (HIDDEN, 3 * HIDDEN)).astype(np.float32),
@@ -57,13 +81,13 @@ class Model:
 
     def walk(self, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each row of ``tokens`` (steps, texts), and what the way back needs."""
-        w, states, trace = self.weights, np.empty((*tokens.shape, HIDDEN), np.float32), []
+        inputs, ways = _gates(self.weights["input"]), _gates(self.weights["state"])
+        states, trace = np.empty((*tokens.shape, HIDDEN), np.float32), []
         for t, row in enumerate(tokens):
-            x, s = w["input"][row], state @ w["state"]
-            gates = _sigmoid(x[:, : 2 * HIDDEN] + s[:, : 2 * HIDDEN])
-            reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN :] + reset * s[:, 2 * HIDDEN :])
-            trace.append((state, reset, keep, new, s[:, 2 * HIDDEN :]))
+            reset, keep = (_sigmoid(np.take(x, row, 0) + state @ way) for x, way in zip(inputs[:2], ways[:2]))
+            s = state @ ways[2]
+            new = np.tanh(np.take(inputs[2], row, 0) + reset * s)
+            trace.append((state, reset, keep, new, s))
             state = states[t] = new + keep * (state - new)
         return states, trace
 
@@ -73,34 +97,25 @@ class Model:
         With ``grads``, adds the gradients to it and returns those of the states too.
         """
         w, own = self.weights, self.class_of(tokens)
-        every = np.arange(len(tokens))
-        scores = states @ w["class"]
-        scores += w["class_bias"]
-        found, total = _softmax(scores, own)
-        back = None
-        if grads is not None:
-            miss = -scores / total[:, None]
-            miss[every, own] += 1
-            grads["class"] += states.T @ miss
-            grads["class_bias"] += miss.sum(0)
-            back = miss @ w["class"].T
-        order = np.argsort(own, kind="stable")
+        found = np.empty(len(tokens), w["class"].dtype)
+        back = None if grads is None else np.empty(states.shape, found.dtype)
+        most = BLOCK if grads is None else BLOCK // 2
+        for at in range(0, len(tokens), most):
+            part = slice(at, at + most)
+            into = None if grads is None else (grads["class"], grads["class_bias"])
+            found[part], d = _choose(states[part], w["class"], w["class_bias"], own[part], into)
+            if grads is not None:
+                back[part] = d
+        order = np.argsort(own.astype(self.short), kind="stable")
         borders = np.searchsorted(own[order], np.arange(self.classes + 1))
         for c in range(self.classes):
-            at = order[borders[c] : borders[c + 1]]
-            if not len(at):
-                continue
-            word = tokens[at] - c * self.size
-            scores = states[at] @ w["word"][c]
-            scores += w["word_bias"][c]
-            inner, total = _softmax(scores, word)
-            found[at] += inner
-            if grads is not None:
-                miss = -scores / total[:, None]
-                miss[np.arange(len(at)), word] += 1
-                grads["word"][c] += states[at].T @ miss
-                grads["word_bias"][c] += miss.sum(0)
-                back[at] += miss @ w["word"][c].T
+            for first in range(borders[c], borders[c + 1], most):
+                at = order[first : min(first + most, borders[c + 1])]
+                into = None if grads is None else (grads["word"][c], grads["word_bias"][c])
+                inner, d = _choose(states[at], w["word"][c], w["word_bias"][c], tokens[at] - c * self.size, into)
+                found[at] += inner
+                if grads is not None:
+                    back[at] += d
         return found, back
 
     def gradients(self, state: np.ndarray, tokens: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict]:
@@ -110,15 +125,24 @@ class Model:
         states, trace = self.walk(state, tokens)
         _, back = self.log_likelihood(states.reshape(-1, HIDDEN), targets.ravel(), grads)
         back, later = back.reshape(states.shape), np.zeros_like(state)
+        ways_back = [np.ascontiguousarray(x.T) for x in _gates(w["state"])]
+        into, by_gate = np.empty((3, *back.shape), back.dtype), _gates(grads["state"])
         for t in range(len(tokens) - 1, -1, -1):
             before, reset, keep, new, s = trace[t]
             d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d_new * s * reset * (1 - reset), d * (before - new) * keep * (1 - keep)], 1)
-            through = np.concatenate([d_gates, d_new * reset], 1)
-            np.add.at(grads["input"], tokens[t], np.concatenate([d_gates, d_new], 1))
-            grads["state"] += before.T @ through
-            later = d * keep + through @ w["state"].T
+            later, rest = d * keep, 1 - keep
+            d_new = np.multiply(d * rest, 1 - new * new, out=into[2, t])
+            np.multiply(d_new * s, reset * (1 - reset), out=into[0, t])
+            np.multiply(later, (before - new) * rest, out=into[1, t])
+            # The input's share of the new value doesn't pass the reset gate.
+            for total, way, x in zip(by_gate, ways_back, (into[0, t], into[1, t], d_new * reset)):
+                total += before.T @ x
+                later += x @ way
+        grads["state"] = np.concatenate(by_gate, 1)
+        order = np.argsort(tokens.ravel().astype(self.short), kind="stable")
+        each, first = np.unique(tokens.ravel()[order], return_index=True)
+        sums = [np.add.reduceat(x.reshape(-1, HIDDEN)[order], first) for x in into]
+        grads["input"][each] += np.concatenate(sums, 1)
         return states[-1], grads
 
     def train(self, stream: np.ndarray, end: int, streams: int = 64, rate: float = 0.01) -> None:

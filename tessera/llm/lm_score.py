@@ -1,9 +1,9 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Word counts come from all training documents. The model starts as the unigram
-model of these counts and learns from a fixed share of the documents, in all
-tasks at once, whose weights are averaged after each pass. Words beyond its
-vocabulary are told apart by their endings, and within an ending by their counts,
+model of these counts and learns from every training document once, in rounds:
+in each, all tasks learn from their part at once, and then their weights are
+averaged. Words beyond its vocabulary are told apart by their endings, and within an ending by their counts,
 so that every text has a proper probability.
 """
 
@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import LOWER, Spans, blocks, utf8, words
-from tessera.llm.gru import Model, average
-from tessera.llm.tables import documents, stored, unit_share
+from tessera.llm.gru import WINDOW, Model, average
+from tessera.llm.tables import documents, stored
 
 CLASSES, CLASS_SIZE, ENDINGS = 32, 32, 32
 # Words whose counts every task gets as a table; the counts of the others are joined.
 COMMON_WORDS = 1 << 18
-# Share of the training documents that a pass learns from.
-LEARN_SHARE = 0.03
-PASSES = 2
+# So often are the weights averaged while learning; each training document belongs to one round.
+ROUNDS = 4
+# Texts that a task learns from side by side.
+STREAMS = 256
 END = np.uint64(0x5EED)
 
 
@@ -116,7 +117,7 @@ def _learn(own: Lexicon, model: Model):
         for batch in blocks(batches, "text", 4 << 20):
             parts = [own.look_up(*word_keys(part)[:2])[0] for part in blocks(iter([batch]), "text")]
             stream = np.concatenate([[end], *parts])
-            model.train(stream, end)
+            model.train(stream, end, min(STREAMS, max(1, len(stream) // WINDOW)))
             seen += len(stream)
         if seen:
             yield _model_row((float(seen), model.weights))
@@ -134,10 +135,10 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _model_row(mean)
 
 
-def train(docs: DataFrame, own: Lexicon, model: Model, share: float = LEARN_SHARE, passes: int = PASSES) -> Model:
-    """Let each task learn from its part of a share of ``docs`` (key, text), and average what they learned in a tree."""
-    for n in range(passes):
-        chosen = docs.where(unit_share("key", f"pass {n}") < share).select("text")
+def train(docs: DataFrame, own: Lexicon, model: Model, rounds: int = ROUNDS) -> Model:
+    """Let the tasks learn from all of ``docs`` (key, text), a part of them in each round, and average what they learned in a tree."""
+    for n in range(rounds):
+        chosen = docs.where(F.pmod(F.xxhash64("key"), F.lit(rounds)) == n).select("text")
         rows = stored(chosen.mapInArrow(_learn(own, model), "model binary"), "models")
         parts = rows.count()
         while parts > 1:

@@ -114,6 +114,20 @@ def test_base_score_counts_and_proper_probabilities(spark, corpus, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_the_model_learns_from_every_training_document(corpus):
+    class Counting:
+        weights = {"tokens": np.zeros(1)}
+
+        def train(self, stream, end, streams):
+            self.weights = {"tokens": self.weights["tokens"] + len(stream) - 1}
+
+    one = np.zeros(1, np.int64)
+    own = lm_score.Lexicon(one.astype(np.uint64), one, one - 1, 0, 0, one, one)
+    docs = corpus.selectExpr("doc_id as key", "text").coalesce(1)
+    tokens = sum(len((r.text or "").encode().split()) + 1 for r in docs.collect())
+    assert lm_score.train(docs, own, Counting()).weights["tokens"] == tokens
+
+
 def small_model():
     pick = np.random.default_rng(0)
     model = gru.Model(np.full(5, 0.2), np.full((3, 4), 0.25))
