@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
 from tessera.functions.rules import ALL_TIERS, DEFAULT_TIER
-from tessera.operators.ordinal import order_rows, top_n_per_group
+from tessera.operators.ordinal import ONE_RANGE_ROWS, order_rows, top_n_per_group
 from tessera.plans.master import DAY, day_states
 from tessera.plans.triage import TriageConfig, gender_measures, load_inputs, scoped_requests
 from tessera.session import materialize, maybe_broadcast
@@ -28,16 +28,50 @@ def state_periods(exports: DataFrame, ranges: int | None = None) -> DataFrame:
     """The periods of each request in which its state stayed the same, numbered from 1 by time.
 
     Of rows exported at once the one with the largest seq counts. A period ends
-    when the next one starts; the last one is open (null). ``ranges`` is the number
-    of ranges that histories are cut into.
+    when the next one starts; the last one is open (null). The history of a request
+    with more than ``ONE_RANGE_ROWS`` exported rows is cut into ranges; with
+    ``ranges``, all histories are cut into so many.
     """
     rows = exports.filter(F.col("request_id").isNotNull())
-    once = materialize(rows.groupBy("request_id", "exported_at").agg(F.max_by(F.struct(*STATE), "seq").alias("state")))
-    ordered = order_rows(once, ["exported_at"], ["request_id"], ranges).previous("state", "state_before")
-    numbered = ordered.running_count(~F.col("state").eqNullSafe(F.col("state_before")), "period")
-    periods = materialize(numbered.groupBy("request_id", F.col("period").cast("int").alias("period")).agg(
+    if ranges is not None:
+        return _ranged_periods(rows, ranges)
+    # At most one id for every ONE_RANGE_ROWS rows.
+    often = rows.groupBy("request_id").count().filter(F.col("count") > ONE_RANGE_ROWS)
+    long = [r.request_id for r in often.select("request_id").collect()]
+    if not long:
+        return _whole_periods(rows)
+    is_long = F.col("request_id").isin(long)
+    return _whole_periods(rows.filter(~is_long)).unionByName(_ranged_periods(rows.filter(is_long), None))
+
+
+def _states(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("request_id", "exported_at").agg(F.max_by(F.struct(*STATE), "seq").alias("state"))
+
+
+def _summed_up(numbered: DataFrame) -> DataFrame:
+    """A row per period of rows that know theirs."""
+    return numbered.groupBy("request_id", F.col("period").cast("int").alias("period")).agg(
         F.min("exported_at").alias("valid_from"), F.count(F.lit(1)).alias("exports"), F.first("state").alias("state")
-    ))
+    )
+
+
+def _whole_periods(rows: DataFrame) -> DataFrame:
+    """Each history is read in one go by one task, so that its rows move there once."""
+    by_time = Window.partitionBy("request_id").orderBy("exported_at")
+    changed = ~F.col("state").eqNullSafe(F.col("state_before"))
+    marked = _states(rows).withColumn("state_before", F.lag("state").over(by_time)).withColumn("changed", changed.cast("int"))
+    periods = _summed_up(marked.withColumn("period", F.sum("changed").over(by_time)))
+    following = F.lead("valid_from").over(Window.partitionBy("request_id").orderBy("period"))
+    return periods.withColumn("valid_to", following).select(
+        "request_id", "period", "valid_from", "valid_to", "exports", "state.*"
+    )
+
+
+def _ranged_periods(rows: DataFrame, ranges: int | None) -> DataFrame:
+    """Histories of any length, cut into ranges that several tasks read."""
+    ordered = order_rows(materialize(_states(rows)), ["exported_at"], ["request_id"], ranges).previous("state", "state_before")
+    numbered = ordered.running_count(~F.col("state").eqNullSafe(F.col("state_before")), "period")
+    periods = materialize(_summed_up(numbered))
     following = periods.select("request_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
     return periods.join(following, ["request_id", "period"], "left").select(
         "request_id", "period", "valid_from", "valid_to", "exports", "state.*"

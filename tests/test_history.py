@@ -81,3 +81,10 @@ def test_backlog_equals_a_triage_of_each_day(spark, exports, sf001):
 def test_backlog_without_exports(spark, exports, sf001):
     groups = read_table(spark, sf001, "nationality_groups")
     assert history.backlog(exports.filter("false"), groups).isEmpty()
+
+
+def test_only_long_histories_are_cut(spark, exports, monkeypatch):
+    few = exports.withColumn("request_id", F.when(F.col("seq") % 2 == 0, 1).otherwise(F.col("request_id") % 50 + 2))
+    monkeypatch.setattr(history, "ONE_RANGE_ROWS", few.count() // 4)
+    found = sorted(tuple(r) for r in history.state_periods(few).collect())
+    assert found == periods(few.collect())
