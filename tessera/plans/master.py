@@ -26,8 +26,10 @@ def day_states(exports: DataFrame) -> DataFrame:
     """A row per UTC day and request: its newest row, first and last export, and the number of different export times."""
     rows = exports.filter(F.col("request_id").isNotNull())
     # First by export time, so that a request exported very often is counted by many tasks.
-    once = rows.groupBy("request_id", "exported_at").agg(F.max_by(F.struct(*COPIED), "seq").alias("newest"))
-    by_day = once.groupBy(utc_date(F.col("exported_at")).alias(DAY), "request_id").agg(
+    if DAY not in rows.columns:
+        rows = rows.withColumn(DAY, utc_date(F.col("exported_at")))
+    once = rows.groupBy(DAY, "request_id", "exported_at").agg(F.max_by(F.struct(*COPIED), "seq").alias("newest"))
+    by_day = once.groupBy(DAY, "request_id").agg(
         F.max_by("newest", "exported_at").alias("newest"),
         F.min("exported_at").alias("first_exported_at"), F.max("exported_at").alias("last_exported_at"),
         F.count(F.lit(1)).alias("exports"),
@@ -40,10 +42,11 @@ def merge_exports(exports: DataFrame, path: str) -> None:
 
     Days that the master has already are replaced, all others are left alone.
     """
-    states = day_states(exports)
+    # Rows are dealt out once, by ranges of day and request: each request's day is then summed up and written where
+    # it lies. A day is written by several tasks if it is large.
+    rows = exports.withColumn(DAY, utc_date(F.col("exported_at"))).repartitionByRange(DAY, "request_id")
     (
-        # A day is written by several tasks if it is large.
-        states.repartitionByRange(DAY, "request_id").sortWithinPartitions(DAY, "request_id")
+        day_states(rows).sortWithinPartitions(DAY, "request_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
     )
 

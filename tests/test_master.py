@@ -64,3 +64,9 @@ def test_stopped_merge_is_mended_by_merging_again(spark, exports, tmp_path):
 def test_stored_export_with_odd_rows(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "permit_requests.parquet")).collect()
     assert by_id(master.request_master(spark, odd)) == model(rows)
+
+
+def test_rows_dealt_out_by_day_and_request_stay_where_they_are(spark, exports):
+    rows = exports.withColumn(master.DAY, F.to_date("exported_at")).repartitionByRange(master.DAY, "request_id")
+    plan = master.day_states(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
