@@ -60,3 +60,17 @@ def test_few_rows_and_none(spark):
     df = _frame(spark, n=1)
     assert [r.k for r in with_ordinal(df, ["seq"], (), "k").collect()] == [1]
     assert with_ordinal(df.limit(0), ["seq"], ["grp"], "k").collect() == []
+
+def test_rows_are_worked_out_at_most_twice(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        worked_out.add(1)
+        return seq
+
+    df = spark.range(0, 4000, numPartitions=4).select(counted("id").alias("seq"))
+    numbered = with_ordinal(df, ["seq"], (), "k", buckets=5)
+    for _ in range(2):
+        assert {(r.seq, r.k) for r in numbered.collect()} == {(i, i + 1) for i in range(4000)}
+    assert worked_out.value <= 2 * 4000
