@@ -5,8 +5,13 @@ number of bins is its signature, and an empty bin borrows from a filled one that
 a fixed random order names (one-permutation hashing with optimal densification).
 Documents that agree in a band of bins share a bucket. First every member is
 compared with the bucket's hub, the document that has the most company over all
-its buckets. That joins most groups with about n pairs for n members. Members of
-different components then get further hubs, until each pair of them is compared.
+its buckets. That joins most groups with about n pairs for n members.
+
+Members of different components may still be linked. Of two such members, one at
+least is too far from the hub for a link, so that they can only be near each other
+if they differ from the hub in the same shingles. How many these must be follows
+from the sizes, and pairs are looked for by the rarest of them. Many variants of one
+text, each with changes of its own, so cost a few pairs each and not one with every other.
 """
 
 from __future__ import annotations
@@ -27,8 +32,6 @@ ROWS = 6
 BINS = BANDS * ROWS
 # Row t names, for every bin, the bin to borrow from at the t-th try.
 BORROW = np.random.default_rng(7).integers(0, BINS, (64 * BINS, BINS))
-# Each round takes this many times the hubs of the one before, up to the most that Spark ranks before its exchange.
-MORE_HUBS, MOST_HUBS = 8, 512
 
 
 def shingle_hashes(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -111,47 +114,72 @@ def _sets(size: int):
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (bucket, doc_id, n_shingles) of buckets with two or more, each a component of its own, and their company.
+    """``members`` (bucket, doc_id, n_shingles) of buckets with two or more, and their company.
 
     The company of a document is the number of members summed over its buckets.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     members = stored(members.join(sizes, "bucket"), "bucket-members")
     company = stored(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
-    return members.drop("n").join(company, "doc_id").withColumns({"component": F.col("doc_id"), "peers": F.lit(1).cast("long")})
+    return members.drop("n").join(company, "doc_id")
 
 
-def open_buckets(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` without the ``hubs`` that they were compared with, where a bucket still has several components.
+def choose_hubs(members: DataFrame) -> DataFrame:
+    """(bucket, hub, m) for each bucket: its document with the most company, and the number of its shingles."""
+    first = F.min(F.struct(-F.col("company"), F.col("doc_id").alias("hub"), F.col("n_shingles").alias("m"))).alias("first")
+    return members.groupBy("bucket").agg(first).select("bucket", "first.hub", "first.m")
 
-    ``peers`` is how many members of the bucket are in the same component.
-    """
-    left = members.drop("component", "peers").join(hubs.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+
+def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a: a hub, b) of each hub and the members of its bucket whose number of shingles allows a link."""
+    near = F.least("m", "n_shingles") * 100 >= F.greatest("m", "n_shingles") * percent
+    pairs = members.join(hubs, "bucket").where((F.col("doc_id") != F.col("hub")) & near)
+    return pairs.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def open_members(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(hub, doc_id, component) for the members, but for the hub, of buckets that still have several components without it."""
+    left = members.select("bucket", "doc_id").join(hubs.drop("m"), "bucket").where("doc_id != hub")
     left = left.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     left = stored(left.withColumn("component", F.coalesce("component", "doc_id")), "bucket-members")
     parts = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = stored(left.join(parts.select("bucket"), "bucket", "left_semi"), "open-buckets")
-    peers = left.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
-    return left.join(peers, ["bucket", "component"])
-
+    return stored(left.join(parts.select("bucket"), "bucket", "left_semi").drop("bucket").distinct(), "open-members")
 
-def choose_hubs(members: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` hubs of each bucket: from its smallest components first, then those with the most company.
 
-    Of two documents in different components, one is outside the largest, so
-    that a large component needs no hubs of its own.
-    """
-    order = Window.partitionBy("bucket").orderBy("peers", F.desc("company"), "doc_id")
-    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+def differences(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The shingles in which ``members`` (hub, doc_id, component) differ from their hub, as far as a link may show in them.
 
+    A row has the sizes ``n`` of the document's set and ``d`` of its difference, and
+    ``rest``: so many of the shared shingles of the difference come from this one on, the rarest first.
 
-def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (low, high, hub) of each hub and the members of other components whose number of shingles allows a link."""
-    hubs = hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("component").alias("its"), F.col("n_shingles").alias("n"))
-    near = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
-    pairs = members.join(hubs, "bucket").where((F.col("component") != F.col("its")) & near)
-    pairs = pairs.select(F.least("hub", "doc_id").alias("low"), F.greatest("hub", "doc_id").alias("high"), "hub")
-    return pairs.groupBy("low", "high").agg(F.max("hub").alias("hub"))
+    Sets of n and m shingles are linked if they differ in at most (n + m) * ``far``. With differences of d and e from the
+    hub, they must have (d + e - (n + m) * far) / 2 of them in common; what is left out here has no partner for that.
+    """
+    other = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("y"))
+    both = members.join(sets.withColumnRenamed("shingles", "x"), "doc_id").join(other, "hub")
+    differs = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    both = both.select("hub", "doc_id", "component", F.size("x").alias("n"), F.size("y").alias("m"), differs.alias("differs"))
+    each = stored(both.withColumn("d", F.size("differs")).withColumn("shingle", F.explode("differs")).drop("differs"), "differences")
+    often = each.groupBy("hub", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    common_last = Window.partitionBy("hub", "doc_id").orderBy(F.desc("times"), "shingle")
+    each = each.join(often, ["hub", "shingle"]).withColumn("rest", F.row_number().over(common_last))
+    # All in units of 1 / (100 + percent). A document near the hub is only looked for by those that are far from it.
+    whole, far = 100 + percent, 100 - percent
+    linked = F.col("d") * whole <= (F.col("n") + F.col("m")) * far
+    least = F.col("d") * whole - F.when(linked, F.col("n") - F.col("m")).otherwise(F.col("n") + F.col("m")) * far
+    return stored(each.where(2 * F.col("rest") * whole >= least).drop("m", "times"), "telling-differences")
+
+
+def variant_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may have enough of their differences from a hub in common for a link."""
+    names = {"doc_id": "b", "component": "its", "n": "m", "d": "e", "rest": "others"}
+    whole, far = 100 + percent, 100 - percent
+    needed = (F.col("d") + F.col("e")) * whole - (F.col("n") + F.col("m")) * far
+    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    enough = 2 * F.least("rest", "others") * whole >= needed
+    pairs = differences.join(differences.withColumnsRenamed(names), ["hub", "shingle"])
+    pairs = pairs.where((F.col("component") < F.col("its")) & near & enough)
+    return pairs.select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -161,8 +189,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     least ``percent`` of their union in common; component_id is the smallest id
     reached over links, and the document that has it is kept. Documents without
     words (null, empty or blank texts) are linked with none. Equal sets count
-    as one document in the search. It ends when no bucket holds two documents
-    of different components that have not been compared. Ids are whole numbers;
+    as one document in the search. Of two documents in a bucket, either both are in
+    one component or their sets can't be linked. Ids are whole numbers;
     rows that share an id are linked with each other.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -178,22 +206,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = members.select("doc_id").distinct()
     sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
 
-    labels = docs.sparkSession.createDataFrame([], "node long, component long")
-    links = compared = None
-    most = 1
-    while not members.isEmpty():
-        hubs = stored(choose_hubs(members, most), "hubs")
-        pairs = hub_pairs(members, hubs, percent)
-        if compared is not None:
-            pairs = pairs.join(compared, ["low", "high"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = confirmed(sets, pairs, percent)
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
-        members = stored(open_buckets(members, hubs, labels), "open-buckets")
-        most = min(MORE_HUBS * most, MOST_HUBS)
+    hubs = stored(choose_hubs(members), "hubs")
+    links = confirmed(sets, stored(hub_pairs(members, hubs, percent), "candidates"), percent)
+    labels = connected_components(links)
+    told = differences(sets, open_members(members, hubs, labels), percent)
+    more = confirmed(sets, stored(variant_pairs(told, percent), "candidates"), percent)
+    if not more.isEmpty():
+        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     component = F.coalesce("component", "first")
     joined = rows.drop("bands").join(labels.withColumnRenamed("node", "first"), "first", "left")
@@ -201,9 +220,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) for the ``pairs`` (low, high, hub) whose whole ``sets`` of shingles are similar enough."""
-    other = F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    pairs = pairs.select(F.col("hub").alias("a"), other.alias("b"))
+    """Those of the ``pairs`` (a, b) whose whole ``sets`` of shingles are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
