@@ -9,6 +9,8 @@ its days again. ``current`` combines the days into one row per request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,21 +53,24 @@ def merge_exports(exports: DataFrame, path: str) -> None:
     )
 
 
-def current(spark: SparkSession, path: str) -> DataFrame:
-    """The master's current row of each request: a copy of its newest exported row, nulls included."""
-    newest = F.max_by("newest", F.struct("last_exported_at", "newest.seq"))
+def current(spark: SparkSession, path: str, columns: Sequence[str] = COPIED) -> DataFrame:
+    """The master's current row of each request: a copy of its newest exported row, nulls included.
+
+    Only the copied ``columns`` asked for are read and moved between tasks.
+    """
+    newest = F.max_by(F.struct(*[f"newest.{c}" for c in columns]), F.struct("last_exported_at", "newest.seq"))
     found = spark.read.parquet(path).groupBy("request_id").agg(
         newest.alias("newest"), F.min("first_exported_at").alias("first_exported_at"),
         F.max("last_exported_at").alias("last_exported_at"), F.sum("exports").alias("exports"),
     )
-    return found.select("request_id", *[f"newest.{c}" for c in COPIED], "first_exported_at", "last_exported_at", "exports")
+    return found.select("request_id", *[f"newest.{c}" for c in columns], "first_exported_at", "last_exported_at", "exports")
 
 
-def request_master(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Merge the stored export into the master at ``path`` (a fresh one without it) and return its current rows."""
+def request_master(spark: SparkSession, base_dir: str, path: str | None = None, columns: Sequence[str] = COPIED) -> DataFrame:
+    """Merge the stored export into the master at ``path`` (a fresh one without it) and return the ``columns`` of its current rows."""
     path = path or scratch_path(spark, "request-master")
     merge_exports(spark.read.parquet(table_path(base_dir, "permit_requests")), path)
-    return current(spark, path)
+    return current(spark, path, columns)
 
 
 def task_flags(tasks: DataFrame) -> DataFrame:
@@ -101,4 +106,4 @@ def flag_conflicts(master: DataFrame, tasks: DataFrame, queue: DataFrame) -> Dat
 def mb_flag_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests that a merge would skip or promote by MB flags that the stored tasks contradict."""
     tasks, queue = (read_table(spark, base_dir, t) for t in ("task_documents", "work_queue"))
-    return flag_conflicts(request_master(spark, base_dir), tasks, queue)
+    return flag_conflicts(request_master(spark, base_dir, columns=("has_mb", "has_contract_mb")), tasks, queue)

@@ -70,3 +70,13 @@ def test_rows_dealt_out_by_day_and_request_stay_where_they_are(spark, exports):
     rows = exports.withColumn(master.DAY, F.to_date("exported_at")).repartitionByRange(master.DAY, "request_id")
     plan = master.day_states(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_only_the_columns_asked_for_are_read(spark, exports, tmp_path):
+    path = str(tmp_path / "master")
+    master.merge_exports(exports, path)
+    found = master.current(spark, path, ("has_mb",))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "has_mb" in plan and "nationality" not in plan
+    full = {r.request_id: (r.has_mb, r.last_exported_at) for r in master.current(spark, path).collect()}
+    assert {r.request_id: (r.has_mb, r.last_exported_at) for r in found.collect()} == full
