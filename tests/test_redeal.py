@@ -97,3 +97,13 @@ def test_flags_of_the_latest_task(spark):
     assert [(r.request_id, r.export_mb, r.task_mb, r.export_contract_mb, r.task_contract_mb, r.fetched_at.hour, r.queued) for r in found] == [
         (1, "Yes", "No", "No", "No", 5, False), (3, "No", "Yes", "No", "No", 5, True), (4, "No", "No", "Yes", "No", 4, False)
     ]
+
+
+def test_a_fresh_queue_is_classified_once_and_numbered_in_its_order(spark, sf001):
+    found = pipelines.keyed_combined_order(spark, sf001, ("request_id", "priority"))
+    assert found.columns == ["request_id", "priority", "queue_order"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "permit_requests" not in plan and "nationality" not in plan
+    queue = triage.triage_requests(spark, sf001).filter("sheet = 'Combined' and request_id is not null and name is not null")
+    want = [(r.request_id, r.priority, k) for k, r in enumerate(queue.orderBy("position").collect(), 1)]
+    assert [tuple(r) for r in found.orderBy("queue_order").collect()] == want
