@@ -36,6 +36,8 @@ RARE_TERMS = 3
 NEIGHBOURS = 32
 K1, B = 1.2, 0.75
 CACHED_WORDS = 1 << 20
+# Pieces handed back to Spark at once.
+PLACED_ROWS = 512
 # Byte-level vocabularies write a byte without a visible Latin-1 character as one from 256 on, in order.
 BYTE_LETTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -133,17 +135,15 @@ class Shard:
     """A BM25 index over some pieces of text."""
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        own = [np.unique(ids, return_counts=True) for ids in texts]
-        sizes = np.array([len(terms) for terms, _ in own])
-        terms, counts = (np.concatenate(c) for c in zip(*own))
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        length = np.array([len(ids) for ids in texts])[owner]
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
-        ends = np.cumsum(sizes)
-        self.queries = []
-        for a, b in zip(ends - sizes, ends):
-            best = np.argsort(-weights[a:b], kind="stable")[:QUERY_TERMS]
-            self.queries.append(terms[a:b][best])
+        self.queries, own = [], []
+        for ids in texts:
+            terms, counts = np.unique(ids, return_counts=True)
+            weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(ids) / mean_length))
+            self.queries.append(terms[np.argsort(-weights, kind="stable")[:QUERY_TERMS]])
+            own.append((terms, weights))
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(terms) for terms, _ in own])
+        terms, weights = (np.concatenate(c) for c in zip(*own))
+        del own
         order = np.argsort(terms, kind="stable")
         self.owner, self.weights = owner[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(rarity) + 1))
@@ -203,10 +203,13 @@ def _pack(rarity: np.ndarray, mean_length: float, window: int):
     """Packs the pieces of a partition, which is a shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not sum(map(len, batches)):
+        # All texts are encoded by now, and the words known from that take as much memory as the index.
+        word_coder.cache_clear()
+        held = list(batches)
+        if not sum(map(len, held)):
             return
-        table = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        table = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        del held
         rows = table.select(["doc_id", "start", "doc_tokens"]).to_pylist()
         texts = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("ids")]
         lengths = np.array([len(ids) for ids in texts])
@@ -219,7 +222,11 @@ def _pack(rarity: np.ndarray, mean_length: float, window: int):
                     out.append((row["doc_id"], row["start"] + at, n, row["doc_tokens"], texts[piece][at : at + n].tobytes(), 2 * number, offset))
                     offset += n
                 number += 1
-        yield _batch(out, "sequence_id", "offset")
+            if len(out) >= PLACED_ROWS:
+                yield _batch(out, "sequence_id", "offset")
+                out = []
+        if out:
+            yield _batch(out, "sequence_id", "offset")
 
     return run
 

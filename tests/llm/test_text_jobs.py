@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -47,6 +48,15 @@ def test_encoded_digests(corpus, texts, reference_encoding):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_shard_is_packed_without_the_known_words_and_handed_back_in_parts(monkeypatch):
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    packing.word_coder(WORDS)
+    pieces = packing._batch([(i, 0, 3, 3, np.array([i % 7 + 2, 9, 1], "<u4").tobytes()) for i in range(2000)])
+    found = list(packing._pack(np.ones(10), 3.0, 8)(iter([pieces])))
+    assert packing.word_coder.cache_info().currsize == 0
+    assert sum(map(len, found)) >= 2000 and max(map(len, found)) < packing.PLACED_ROWS + 8
+
+
 @pytest.mark.parametrize("window", [2048, 64])
 def test_packing_holds_every_id_once_without_padding(corpus, texts, window):
     tokenizer = Tokenizer.from_file(WORDS)
